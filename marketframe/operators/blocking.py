@@ -94,3 +94,41 @@ def series_window(keys: Sequence[str], ts: str = "timestamp") -> Window:
 
 def owned(df: DataFrame) -> DataFrame:
     return df.where(F.col(OWNED)).drop(BLOCK, OWNED)
+
+
+_RUNNING = {
+    "sum": (F.sum, lambda prior, inner: F.coalesce(prior, F.lit(0)) + inner),
+    "product": (F.product, lambda prior, inner: F.coalesce(prior, F.lit(1.0)) * inner),
+    "max": (F.max, lambda prior, inner: F.greatest(prior, inner)),
+    "min": (F.min, lambda prior, inner: F.least(prior, inner)),
+}
+
+
+def running_aggregate(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], value, op: str,
+                      out: str, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+    """Running ``op`` (sum, product, max, min) of ``value`` over each series
+    in ``order``, including the current row.
+
+    Computed as the aggregate of all earlier blocks (a small per-block table
+    with a per-series prefix) combined with a running window inside the
+    row's own block, so no task holds a whole series.  ``ts`` places rows in
+    blocks and must be non-decreasing in ``order``.
+    """
+    keys = list(keys)
+    agg, combine = _RUNNING[op]
+    val = value if not isinstance(value, str) else F.col(value)
+    d = df.withColumn(BLOCK, block_id(ts, block_ms)).withColumn("_val", val)
+    per_block = d.groupBy(*keys, BLOCK).agg(agg("_val").alias("_b"))
+    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_block.withColumn("_prior", agg("_b").over(before)).drop("_b")
+    inner = agg("_val").over(Window.partitionBy(*keys, BLOCK).orderBy(*order)
+                             .rowsBetween(Window.unboundedPreceding, 0))
+    return (d.join(prior, keys + [BLOCK]).withColumn(out, combine(F.col("_prior"), inner))
+            .drop(BLOCK, "_prior", "_val"))
+
+
+def row_index(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], out: str = "row_index",
+              block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+    """0-based position of each row within its series in ``order``."""
+    d = running_aggregate(df, keys, ts, order, F.lit(1).cast("bigint"), "sum", out, block_ms)
+    return d.withColumn(out, (F.col(out) - 1).cast("bigint"))
