@@ -11,7 +11,7 @@ from marketframe.operators import labels as ops
 from marketframe.operators import trades_r as bt
 from marketframe.operators.blocking import owned, series_window, with_row_margin
 from marketframe.plans.bars import CLEAN_BARS_SQL, load_clean_bars
-from marketframe.session import work_path
+from marketframe.session import reuse, work_path
 from marketframe.sources import store
 
 K = list(SERIES_KEY)
@@ -150,9 +150,9 @@ def r_multiple_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Model-free per-case summary over stride-sampled, non-overlapping
     label trades; the summary is written as JSON and the trades as Parquet."""
     labels = default_labels(spark, root)
-    sampled = bt.stride_sample(labels)
-    kept = kept_label_trades(sampled.drop("row_index")).withColumn("r", bt.risk_normalized_r("return_r_net"))
-    curve = bt.equity_curve(kept)
+    sampled = reuse(bt.stride_sample(labels))
+    kept = reuse(kept_label_trades(sampled.drop("row_index")).withColumn("r", bt.risk_normalized_r("return_r_net")))
+    curve = reuse(bt.equity_curve(kept))
     summary = bt.case_summary(sampled, kept, curve, bt.loss_streaks(kept))
     path = work_path(spark, "r_multiple")
     curve.write.mode("overwrite").parquet(f"{path}/ledger")

@@ -66,3 +66,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run of one job."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/marketframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df):
+    """Materialise a result that several later branches read.
+
+    A reliable checkpoint in the shared checkpoint folder cuts the lineage,
+    so branches neither recompute the upstream plan nor depend on one
+    executor's local blocks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
