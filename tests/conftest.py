@@ -1,12 +1,9 @@
 import os
-import sys
 from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from marketframe.session import local_session  # noqa: E402  (path set above)
+from marketframe.session import local_session
 
 
 def data_root(scale: str) -> str:
