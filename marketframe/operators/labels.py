@@ -5,12 +5,13 @@ scanned for the first touch of the stop or the target, and the trade expires
 at bar i+H otherwise.  A signal is labelled only when bar i+H exists exactly
 H steps after bar i.
 
-Plan shape: one window pass per horizon H (frame bounds are literals)
-collects the forward path of (high, low) once; every stop, side and target
-is evaluated on that array with higher-order functions, and the array is
-dropped before the cases are exploded.  Series are cut into time blocks with
-a forward margin of H steps, which is exact because a complete horizon lies
-within H steps.
+Plan shape: series are cut into time blocks, each block gets a forward
+margin of H steps (exact, because a complete horizon lies within H steps),
+and each block is labelled by one vectorised NumPy function through
+``applyInPandas``: forward windows are strided views, and every stop, side
+and target is one comparison over the window matrix.  The work per task is
+bounded by the block size, the wide case columns leave the function once,
+and the long form is a plain ``inline`` over them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketframe import SERIES_KEY
 from marketframe.functions.time import MINUTE_MS, instant, timeframe_ms
-from marketframe.operators.blocking import DEFAULT_BLOCK_MS, OWNED, owned, series_window, with_time_margin_after
+from marketframe.operators.blocking import DEFAULT_BLOCK_MS, OWNED, with_time_margin_after
 
 K = list(SERIES_KEY)
 SIDES = ("long", "short")
@@ -71,140 +76,169 @@ def horizon_bars(step_ms: int, hold_minutes: int) -> int:
     return max(1, round(hold_minutes * MINUTE_MS / step_ms))
 
 
-def _first_index(path: Column, pred) -> Column:
-    """1-based index of the first path element meeting ``pred``, null if none."""
-    return F.nullif(F.array_position(F.transform(path, pred), True), F.lit(0))
+def _first_touch(mask: np.ndarray) -> np.ndarray:
+    """1-based column of the first True per row, 0 when none."""
+    return np.where(mask.any(axis=1), mask.argmax(axis=1) + 1, 0)
 
 
-def _cases(stops: Sequence[float], targets: Sequence[float], cost_bps: float, h: int) -> Column:
-    e = F.col("entry_price")
-    path = F.col("_path")
-    step_min = (F.col("_step") / F.lit(MINUTE_MS)).cast("bigint")
+def _case_arrays(e, win_hi, win_lo, move, s: float, k: float, side: str, stop_hit, h: int, cost_bps: float):
     valid = e > 0
-    out = []
+    if side == "long":
+        tp = _first_touch(win_hi >= (e * (1.0 + s * k))[:, None])
+        expired = move / s
+    else:
+        tp = _first_touch(win_lo <= (e * (1.0 - s * k))[:, None])
+        expired = -(move / s)
+    st = stop_hit
+    is_stop = (st > 0) & ((tp == 0) | (st <= tp))
+    is_tp = ~is_stop & (tp > 0)
+    outcome = np.where(~valid, "invalid",
+                       np.where(is_stop, "stop_loss", np.where(is_tp, "take_profit", "time_expired")))
+    gross = np.where(~valid, 0.0, np.where(is_stop, -1.0, np.where(is_tp, float(k), expired)))
+    net = np.where(~valid, 0.0, gross - (cost_bps / 10000.0) / s)
+    bars = np.where(~valid, 0, np.where(is_stop, st, np.where(is_tp, tp, h)))
+    return outcome, gross, net, bars
+
+
+def _label_block(pdf: pd.DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
+                 cost_bps: float) -> pd.DataFrame:
+    """Label the owned bars of one series block (its forward margin included).
+
+    Row i sees the strided window of bars i+1 .. i+H; each stop, side and
+    target is one vectorised comparison and a first-True search.
+    """
+    pdf = pdf.sort_values("timestamp", kind="stable")
+    n = len(pdf)
+    step = int(pdf["_step"].iloc[0])
+    h = horizon_bars(step, hold_minutes)
+    ts = pdf["timestamp"].to_numpy(np.int64)
+    o, hi, lo, c = (pdf[x].to_numpy(np.float64) for x in ("open", "high", "low", "close"))
+    own = pdf[OWNED].to_numpy(bool)
+    complete = np.zeros(n, dtype=bool)
+    if n > h:
+        complete[: n - h] = (ts[h:] - ts[: n - h]) == h * step
+    complete &= own
+    keep = np.nonzero(own)[0]
+    has_next = keep < n - 1
+    nxt = np.minimum(keep + 1, n - 1)
+    base = {
+        "market": pdf["market"].to_numpy()[keep], "symbol": pdf["symbol"].to_numpy()[keep],
+        "timeframe": pdf["timeframe"].to_numpy()[keep], "timestamp": ts[keep], "close": c[keep],
+        "entry_timestamp": pd.array(np.where(has_next, ts[nxt], 0), dtype="Int64"),
+        "entry_price": np.where(has_next, o[nxt], np.nan),
+        "label_horizon_complete": complete[keep],
+        "max_holding_minutes": np.full(len(keep), hold_minutes, dtype=np.int64),
+    }
+    base["entry_timestamp"][~has_next] = pd.NA
+    sig = np.nonzero(complete[keep])[0]
+    idx = keep[sig]
+    if len(idx):
+        e = o[idx + 1]
+        win_hi = sliding_window_view(hi[1:], h)[idx]
+        win_lo = sliding_window_view(lo[1:], h)[idx]
+        move = (c[idx + h] - e) / e
+    frames = []
     for s in stops:
-        cost_r = (cost_bps / 10000.0) / s
-        stop_hit = {
-            "long": _first_index(path, lambda p: p["low"] <= e * (1.0 - s)),
-            "short": _first_index(path, lambda p: p["high"] >= e * (1.0 + s)),
-        }
-        move = F.try_divide(F.try_divide(F.col("_close_h") - e, e), F.lit(s))
+        cols = dict(base)
+        cols["stop_distance_pct"] = np.full(len(keep), float(s))
+        if len(idx):
+            stop_hit = {"long": _first_touch(win_lo <= (e * (1.0 - s))[:, None]),
+                        "short": _first_touch(win_hi >= (e * (1.0 + s))[:, None])}
         for side in SIDES:
             for k in targets:
-                if side == "long":
-                    tp_hit = _first_index(path, lambda p: p["high"] >= e * (1.0 + s * k))
-                    expired = move
-                else:
-                    tp_hit = _first_index(path, lambda p: p["low"] <= e * (1.0 - s * k))
-                    expired = -move
-                st = stop_hit[side]
-                is_stop = st.isNotNull() & (tp_hit.isNull() | (st <= tp_hit))
-                outcome = (F.when(~valid, F.lit("invalid")).when(is_stop, F.lit("stop_loss"))
-                           .when(tp_hit.isNotNull(), F.lit("take_profit")).otherwise(F.lit("time_expired")))
-                gross = (F.when(~valid, F.lit(0.0)).when(is_stop, F.lit(-1.0))
-                         .when(tp_hit.isNotNull(), F.lit(float(k))).otherwise(expired))
-                net = F.when(~valid, F.lit(0.0)).otherwise(gross - F.lit(cost_r))
-                bars = (F.when(~valid, F.lit(0)).when(is_stop, st)
-                        .when(tp_hit.isNotNull(), tp_hit).otherwise(F.lit(h)))
-                out.append(F.struct(
-                    F.lit(float(s)).alias("stop_distance_pct"),
-                    F.lit(side).alias("side"),
-                    F.lit(float(k)).alias("take_profit_r"),
-                    outcome.alias("outcome"),
-                    gross.alias("return_r_gross"),
-                    net.alias("return_r_net"),
-                    (bars.cast("bigint") * step_min).alias("holding_minutes"),
-                ))
-    return F.array(*out)
-
-
-def distinct_timeframes(bars: DataFrame) -> list[str]:
-    return sorted(r[0] for r in bars.select("timeframe").distinct().collect() if r[0] is not None)
-
-
-def _horizon_groups(timeframes: Sequence[str], hold_minutes: int) -> dict[int, list[tuple[str, int]]]:
-    groups: dict[int, list[tuple[str, int]]] = {}
-    for tf in timeframes:
-        step = _timeframe_ms_py(tf)
-        if step is None:
-            continue
-        groups.setdefault(horizon_bars(step, hold_minutes), []).append((tf, step))
-    return groups
-
-
-def _timeframe_ms_py(tf: str) -> int | None:
-    import re
-
-    m = re.fullmatch(r"([0-9]+)([mhd])", tf or "")
-    if not m:
-        return None
-    return int(m.group(1)) * {"m": 60_000, "h": 3_600_000, "d": 86_400_000}[m.group(2)]
+                name = case_name(side, k)
+                outcome = np.full(len(keep), None, dtype=object)
+                gross = np.full(len(keep), np.nan)
+                net = np.full(len(keep), np.nan)
+                held = pd.array([pd.NA] * len(keep), dtype="Int64")
+                if len(idx):
+                    oc, gr, nt, bars = _case_arrays(e, win_hi, win_lo, move, s, k, side, stop_hit[side], h,
+                                                    cost_bps)
+                    outcome[sig], gross[sig], net[sig] = oc, gr, nt
+                    held[sig] = bars.astype(np.int64) * (step // MINUTE_MS)
+                cols[f"{name}_outcome"] = outcome
+                cols[f"{name}_return_r_gross"] = gross
+                cols[f"{name}_return_r_net"] = net
+                cols[f"{name}_holding_minutes"] = held
+        frames.append(pd.DataFrame(cols))
+    return pd.concat(frames, ignore_index=True)
+
+
+def frame_schema(targets: Sequence[float]) -> T.StructType:
+    fields = [T.StructField("market", T.StringType()), T.StructField("symbol", T.StringType()),
+              T.StructField("timeframe", T.StringType()), T.StructField("timestamp", T.LongType()),
+              T.StructField("close", T.DoubleType()), T.StructField("entry_timestamp", T.LongType()),
+              T.StructField("entry_price", T.DoubleType()), T.StructField("label_horizon_complete", T.BooleanType()),
+              T.StructField("max_holding_minutes", T.LongType()), T.StructField("stop_distance_pct", T.DoubleType())]
+    for side in SIDES:
+        for k in targets:
+            name = case_name(side, k)
+            fields += [T.StructField(f"{name}_outcome", T.StringType()),
+                       T.StructField(f"{name}_return_r_gross", T.DoubleType()),
+                       T.StructField(f"{name}_return_r_net", T.DoubleType()),
+                       T.StructField(f"{name}_holding_minutes", T.LongType())]
+    return T.StructType(fields)
 
 
 def barrier_frame(bars: DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
                   cost_bps: float, block_ms: int = DEFAULT_BLOCK_MS,
                   timeframes: Sequence[str] | None = None) -> DataFrame:
-    """Every bar with its entry, a ``label_horizon_complete`` flag and, for
-    complete rows, the ``cases`` array (one struct per stop, side, target)."""
+    """Every bar (once per stop) with its entry, a ``label_horizon_complete``
+    flag and, for complete rows, the wide case columns.  ``timeframes``
+    optionally restricts the input."""
     for s in stops:
         BarrierSpec(s, tuple(targets), hold_minutes, cost_bps).validate()
-    tfs = list(timeframes) if timeframes is not None else distinct_timeframes(bars)
-    parts = []
-    for h, members in sorted(_horizon_groups(tfs, hold_minutes).items()):
-        names = [tf for tf, _ in members]
-        max_margin = h * max(step for _, step in members)
-        blk = max(block_ms, max_margin)
-        d = (bars.where(F.col("timeframe").isin(names))
-             .select(*K, "timestamp", "open", "high", "low", "close")
-             .withColumn("_step", timeframe_ms("timeframe")))
-        blocked = with_time_margin_after(d, "timestamp", blk, F.lit(h) * F.col("_step"))
-        w = series_window(K)
-        framed = blocked.select(
-            *K, "timestamp", "close", "_step", OWNED, "_block",
-            F.lead("timestamp", 1).over(w).alias("entry_timestamp"),
-            F.lead("open", 1).over(w).alias("entry_price"),
-            F.lead("timestamp", h).over(w).alias("_ts_h"),
-            F.lead("close", h).over(w).alias("_close_h"),
-            F.collect_list(F.struct("high", "low")).over(w.rowsBetween(1, h)).alias("_path"),
-        )
-        framed = owned(framed).withColumn(
-            "label_horizon_complete",
-            F.coalesce(F.col("_ts_h") - F.col("timestamp") == F.lit(h) * F.col("_step"), F.lit(False)))
-        parts.append(framed.select(
-            *K, "timestamp", "close", "entry_timestamp", "entry_price", "label_horizon_complete",
-            F.when(F.col("label_horizon_complete"), _cases(stops, targets, cost_bps, h)).alias("cases"),
-            F.lit(int(hold_minutes)).cast("bigint").alias("max_holding_minutes"),
-        ))
-    if not parts:
-        raise ValueError("no series with a supported timeframe")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    hold_ms = hold_minutes * MINUTE_MS
+    blk = max(block_ms, 2 * hold_ms)
+    d = bars
+    if timeframes is not None:
+        d = d.where(F.col("timeframe").isin(list(timeframes)))
+    d = (d.select(*K, "timestamp", "open", "high", "low", "close")
+         .withColumn("_step", timeframe_ms("timeframe")).where(F.col("_step").isNotNull()))
+    h = F.greatest(F.lit(1), F.bround(F.lit(float(hold_ms)) / F.col("_step"), 0).cast("bigint"))
+    blocked = with_time_margin_after(d, "timestamp", blk, h * F.col("_step"))
+    stops, targets = list(stops), list(targets)
+
+    def label(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _label_block(pdf, hold_minutes, stops, targets, cost_bps)
+
+    return blocked.groupBy(*K, "_block").applyInPandas(label, frame_schema(targets))
 
 
 def barrier_signals(bars: DataFrame, spec: BarrierSpec = BarrierSpec(), block_ms: int = DEFAULT_BLOCK_MS,
                     timeframes: Sequence[str] | None = None) -> DataFrame:
-    """One row per signal bar with a complete horizon and its cases array."""
+    """One row per signal bar with a complete horizon and its wide case columns."""
     spec.validate()
     f = barrier_frame(bars, spec.hold_minutes, [spec.stop], spec.targets, spec.cost_bps, block_ms, timeframes)
     return f.where("label_horizon_complete")
 
 
-def labels_long(signals: DataFrame) -> DataFrame:
+def _case_structs(targets: Sequence[float]) -> Column:
+    structs = []
+    for side in SIDES:
+        for k in targets:
+            name = case_name(side, k)
+            structs.append(F.struct(F.lit(side).alias("side"), F.lit(float(k)).alias("take_profit_r"),
+                                    *[F.col(f"{name}_{f}").alias(f) for f in CASE_FIELDS]))
+    return F.array(*structs)
+
+
+def labels_long(signals: DataFrame, targets: Sequence[float] = BarrierSpec().targets) -> DataFrame:
     """One row per signal bar and case."""
     return signals.select(
-        *K, "timestamp", "close", "entry_timestamp", "entry_price", "max_holding_minutes",
-        F.inline("cases"))
+        *K, "timestamp", "close", "entry_timestamp", "entry_price", "max_holding_minutes", "stop_distance_pct",
+        F.inline(_case_structs(targets)))
+
+
+LABEL_COLUMNS = ["market", "symbol", "timeframe", "timestamp", "side", "take_profit_r", "close", "entry_timestamp",
+                 "entry_price", "outcome", "return_r_gross", "return_r_net", "holding_minutes"]
 
 
 def triple_barrier_labels(bars: DataFrame, spec: BarrierSpec = BarrierSpec(),
                           block_ms: int = DEFAULT_BLOCK_MS,
                           timeframes: Sequence[str] | None = None) -> DataFrame:
     """Long labels: outcome, gross and net R and holding minutes per case."""
-    return labels_long(barrier_signals(bars, spec, block_ms, timeframes)).select(
-        *K, "timestamp", "side", "take_profit_r", "close", "entry_timestamp", "entry_price",
-        "outcome", "return_r_gross", "return_r_net", "holding_minutes")
+    return labels_long(barrier_signals(bars, spec, block_ms, timeframes), spec.targets).select(*LABEL_COLUMNS)
 
 
 def horizon_drop_counts(frame: DataFrame) -> DataFrame:
@@ -213,21 +247,12 @@ def horizon_drop_counts(frame: DataFrame) -> DataFrame:
 
 
 def labels_wide(signals: DataFrame, spec: BarrierSpec = BarrierSpec()) -> DataFrame:
-    """Wide view: one row per signal bar, ``{side}_tp_{r}r_{field}`` per case,
-    read straight from the cases array (no shuffle)."""
-    cols = []
-    i = 0
-    for side in SIDES:
-        for k in spec.targets:
-            name = case_name(side, k)
-            for field in CASE_FIELDS:
-                cols.append(F.col("cases")[i][field].alias(f"{name}_{field}"))
-            i += 1
+    """Wide view: one row per signal bar, ``{side}_tp_{r}r_{field}`` per case."""
+    cols = [F.col(f"{case_name(side, k)}_{field}") for side in SIDES for k in spec.targets for field in CASE_FIELDS]
     return signals.select(
         *K, "timestamp", instant("timestamp").alias("datetime_utc"), "close",
         "entry_timestamp", "entry_price", instant("entry_timestamp").alias("entry_datetime_utc"),
-        F.lit(float(spec.stop)).alias("stop_distance_pct"),
-        F.col("max_holding_minutes"),
+        "stop_distance_pct", "max_holding_minutes",
         F.lit(float(spec.cost_bps)).alias("round_trip_cost_bps"),
         F.lit(ENTRY_RULE).alias("entry_rule"),
         F.col("label_horizon_complete"),
@@ -236,30 +261,20 @@ def labels_wide(signals: DataFrame, spec: BarrierSpec = BarrierSpec()) -> DataFr
 
 def wide_to_long(wide: DataFrame, targets: Sequence[float] = BarrierSpec().targets) -> DataFrame:
     """Back from the wide view to one row per case."""
-    structs = []
-    for side in SIDES:
-        for k in targets:
-            name = case_name(side, k)
-            structs.append(F.struct(
-                F.lit(side).alias("side"), F.lit(float(k)).alias("take_profit_r"),
-                *[F.col(f"{name}_{f}").alias(f) for f in CASE_FIELDS]))
     return wide.select(*K, "timestamp", "close", "entry_timestamp", "entry_price",
-                       F.inline(F.array(*structs))).select(
-        *K, "timestamp", "side", "take_profit_r", "close", "entry_timestamp", "entry_price",
-        "outcome", "return_r_gross", "return_r_net", "holding_minutes")
+                       F.inline(_case_structs(targets))).select(*LABEL_COLUMNS)
 
 
 def label_sweep(bars: DataFrame, stops: Sequence[float] = (0.003, 0.005, 0.01),
                 holds: Sequence[int] = (60, 240), targets: Sequence[float] = (1.0, 1.5, 3.0),
                 cost_bps: float = 10.0, block_ms: int = DEFAULT_BLOCK_MS,
                 timeframes: Sequence[str] | None = None) -> DataFrame:
-    """Labels for every stop and holding time; one window pass per holding
-    time serves all stops."""
-    tfs = list(timeframes) if timeframes is not None else distinct_timeframes(bars)
+    """Labels for every stop and holding time; one labelling pass per
+    holding time serves all stops."""
     parts = []
     for hold in holds:
-        f = barrier_frame(bars, hold, stops, targets, cost_bps, block_ms, tfs).where("label_horizon_complete")
-        parts.append(f.select(*K, "timestamp", "max_holding_minutes", F.inline("cases")))
+        f = barrier_frame(bars, hold, stops, targets, cost_bps, block_ms, timeframes).where("label_horizon_complete")
+        parts.append(labels_long(f, targets))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -27,8 +27,8 @@ def publish_labels(bars: DataFrame, path: str, spec: ops.BarrierSpec = ops.Barri
     back and verify, then record a marker per series with the rows dropped
     for an incomplete horizon."""
     spec.validate()
-    frame = ops.barrier_frame(bars, spec.hold_minutes, [spec.stop], spec.targets, spec.cost_bps)
-    long = ops.labels_long(frame.where("label_horizon_complete")).withColumn(
+    frame = reuse(ops.barrier_frame(bars, spec.hold_minutes, [spec.stop], spec.targets, spec.cost_bps))
+    long = ops.labels_long(frame.where("label_horizon_complete"), spec.targets).withColumn(
         "label_schema_version", F.lit(LABEL_SCHEMA_VERSION))
     pub = store.publish(long, f"{path}/data", LABEL_PARTITIONS,
                         required=["timestamp", "entry_timestamp", "entry_price", "outcome", "return_r_net"],
