@@ -145,3 +145,74 @@ SELECT market, symbol, timeframe, "timestamp",
        printf('%04d-W%02d', isoyear(datetime_utc), weekofyear(datetime_utc)) AS iso_week
 FROM c
 """
+
+STEP_MS_SQL = r"""CASE WHEN regexp_full_match(timeframe, '[0-9]+[mhd]')
+            THEN CAST(regexp_extract(timeframe, '^([0-9]+)', 1) AS BIGINT) *
+                 CASE right(timeframe, 1) WHEN 'm' THEN 60000 WHEN 'h' THEN 3600000 ELSE 86400000 END END"""
+
+
+def grid_sql(rows_sql: str, group: str) -> str:
+    """Grid check in SQL for rows with ``group`` columns, timeframe and timestamp."""
+    on = " AND ".join(f"d.{c} = x.{c}" for c in group.split(", "))
+    return r"""
+WITH src AS (""" + rows_sql + r"""),
+d AS (SELECT DISTINCT """ + group + r""", "timestamp", """ + STEP_MS_SQL + r""" AS step FROM src
+      WHERE (""" + STEP_MS_SQL + r""") IS NOT NULL),
+s AS (SELECT """ + group + r""", min("timestamp") AS f, max("timestamp") AS l, any_value(step) AS step,
+             count(*) AS actual_rows FROM d GROUP BY ALL),
+t AS (SELECT d.*, (d."timestamp" - s.f) % d.step = 0 AS on_grid FROM d JOIN s USING (""" + group + r""")),
+g AS (SELECT """ + group + r""", count(*) FILTER (WHERE on_grid) AS on_n, count(*) FILTER (WHERE NOT on_grid) AS unexpected
+      FROM t GROUP BY ALL),
+pts AS (SELECT """ + group + r""", unnest(range(f, l + 1, step)) AS m FROM s),
+miss AS (SELECT """ + group + r""", list(m ORDER BY m)[1:3] AS first_missing FROM pts x
+         WHERE NOT EXISTS (SELECT 1 FROM d WHERE """ + on + r""" AND d."timestamp" = x.m) GROUP BY ALL)
+SELECT """ + group + r""", CAST((l - f) // step + 1 AS BIGINT) AS expected_rows, actual_rows,
+       CAST((l - f) // step + 1 - on_n AS BIGINT) AS missing_rows, unexpected AS unexpected_rows,
+       coalesce(first_missing, []::BIGINT[]) AS first_missing,
+       (l - f) // step + 1 - on_n = 0 AND unexpected = 0 AS complete
+FROM s JOIN g USING (""" + group + r""") LEFT JOIN miss USING (""" + group + r""")
+"""
+
+
+GRID_COMPLETENESS_SQL = grid_sql(CLEAN_BARS_SQL, "market, symbol, timeframe, run_id")
+
+INFER_STEP_SQL = r"""
+WITH c AS (""" + CLEAN_BARS_SQL + r"""), d AS (SELECT DISTINCT market, symbol, timeframe, "timestamp" FROM c),
+g AS (SELECT market, symbol, timeframe,
+             "timestamp" - lag("timestamp") OVER (PARTITION BY market, symbol, timeframe ORDER BY "timestamp") AS gap FROM d)
+SELECT market, symbol, timeframe,
+       CAST(greatest(coalesce(round_even(quantile_cont(gap, 0.5) / 60000.0, 0), 1), 1) AS BIGINT) AS step_minutes
+FROM g GROUP BY ALL
+"""
+
+SERIES_IDS_SQL = r"""
+WITH c AS (""" + CLEAN_BARS_SQL + r""")
+SELECT market, symbol, timeframe, regexp_replace(symbol, '[/: ]', '', 'g') AS path_symbol,
+       regexp_replace(symbol, '[/: ]', '', 'g') || CASE WHEN market <> 'spot' THEN '_' || upper(market) ELSE '' END
+         || '_' || timeframe AS run_prefix,
+       strftime(make_timestamp(min("timestamp") * 1000), '%Y%m%d') AS first_day,
+       strftime(make_timestamp(max("timestamp") * 1000), '%Y%m%d') AS last_day
+FROM c GROUP BY ALL
+"""
+
+PARSED_BARS_SQL = CLEAN_BARS_SQL.split("), t2 AS (")[0] + r"""), t2 AS (
+  SELECT *, CASE WHEN market = 'usdm' AND NOT contains(s2, ':') THEN s2 || ':USDT' ELSE s2 END AS symbol,
+         "timestamp" IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+           AND close IS NOT NULL AND volume IS NOT NULL
+           AND open > 0 AND high > 0 AND low > 0 AND close > 0 AND volume >= 0 AS valid
+  FROM t1
+)
+SELECT market, symbol, timeframe, "timestamp", run_id, valid FROM t2
+"""
+
+RAW_FILE_CONTRACT_SQL = r"""
+WITH p AS (""" + PARSED_BARS_SQL + r"""),
+r AS (SELECT run_id, count(*) AS rows, count(DISTINCT (market, symbol, timeframe)) AS series,
+             count(*) FILTER (WHERE NOT valid) AS bad_rows FROM p GROUP BY run_id),
+k AS (SELECT run_id, sum(n - 1) AS duplicate_keys FROM (
+        SELECT run_id, market, symbol, timeframe, "timestamp", count(*) AS n FROM p WHERE valid GROUP BY ALL)
+      GROUP BY run_id)
+SELECT run_id, rows, series, bad_rows, CAST(coalesce(duplicate_keys, 0) AS BIGINT) AS duplicate_keys,
+       series = 1 AND rows > 0 AS ok
+FROM r LEFT JOIN k USING (run_id)
+"""
