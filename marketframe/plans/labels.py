@@ -255,3 +255,51 @@ SELECT t.market, t.symbol, t.timeframe, t.side, t.take_profit_r, t."timestamp",
 FROM chain JOIN t USING (market, symbol, timeframe, side, take_profit_r, rn)
 """
 
+
+RISK_NORMALIZED_R_SQL = ("(return_r_net - 0.0005::DOUBLE / 0.005::DOUBLE) / "
+                         "(1 + 0.001::DOUBLE / 0.005::DOUBLE + 0.0005::DOUBLE / 0.005::DOUBLE)")
+CASE_KEY_SQL = "market, symbol, timeframe, side, take_profit_r"
+
+EQUITY_ROWS_SQL = r"""
+WITH k AS (""" + NON_OVERLAPPING_TRADES_SQL + r"""), r AS (SELECT *, """ + RISK_NORMALIZED_R_SQL + r""" AS r FROM k)
+SELECT *,
+       product(1 + r * 0.02::DOUBLE) OVER (PARTITION BY """ + CASE_KEY_SQL + r""" ORDER BY position
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity_after,
+       coalesce(product(1 + r * 0.02::DOUBLE) OVER (PARTITION BY """ + CASE_KEY_SQL + r""" ORDER BY position
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1.0) AS equity_before
+FROM r
+"""
+
+EQUITY_CURVE_SQL = r"""
+WITH e AS (""" + EQUITY_ROWS_SQL + r""")
+SELECT market, symbol, timeframe, side, take_profit_r, "timestamp", r, equity_before, equity_after,
+       equity_after / greatest(1.0, max(equity_after) OVER (PARTITION BY """ + CASE_KEY_SQL + r""" ORDER BY position
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS drawdown
+FROM e
+"""
+
+LOSS_STREAKS_SQL = r"""
+WITH e AS (""" + EQUITY_ROWS_SQL + r"""),
+i AS (SELECT *, sum(CASE WHEN r < 0 THEN 0 ELSE 1 END) OVER (PARTITION BY """ + CASE_KEY_SQL + r""" ORDER BY position) AS isl FROM e),
+runs AS (SELECT """ + CASE_KEY_SQL + r""", isl, count(*) AS len, max(position) AS endpos FROM i WHERE r < 0 GROUP BY ALL),
+a AS (SELECT """ + CASE_KEY_SQL + r""", count(*) FILTER (WHERE r < 0) AS losses, count(*) FILTER (WHERE r > 0) AS wins,
+             max(position) AS lastpos FROM e GROUP BY ALL)
+SELECT market, symbol, timeframe, side, take_profit_r, losses, wins,
+       CAST(coalesce(max(len), 0) AS BIGINT) AS longest_streak,
+       CAST(coalesce(max(len) FILTER (WHERE endpos = lastpos), 0) AS BIGINT) AS current_streak
+FROM a LEFT JOIN runs USING (market, symbol, timeframe, side, take_profit_r)
+GROUP BY market, symbol, timeframe, side, take_profit_r, losses, wins, lastpos
+"""
+
+PERIOD_PNL_SQL = r"""
+WITH e AS (""" + EQUITY_ROWS_SQL + r"""),
+x AS (SELECT """ + CASE_KEY_SQL + r""", strftime(make_timestamp(exit_timestamp * 1000), '%Y-%m-%d') AS period,
+             arg_min(equity_before, position) AS opening_equity, arg_max(equity_after, position) AS closing
+      FROM e GROUP BY ALL),
+n AS (SELECT """ + CASE_KEY_SQL + r""", strftime(make_timestamp(entry_timestamp * 1000), '%Y-%m-%d') AS period,
+             count(*) AS entries FROM e GROUP BY ALL)
+SELECT market, symbol, timeframe, side, take_profit_r, period, opening_equity, closing - opening_equity AS pnl,
+       closing - opening_equity <= -(opening_equity * 0.04::DOUBLE) AS breached,
+       CAST(coalesce(entries, 0) AS BIGINT) AS entries
+FROM x LEFT JOIN n USING (market, symbol, timeframe, side, take_profit_r, period)
+"""
