@@ -303,3 +303,46 @@ SELECT market, symbol, timeframe, side, take_profit_r, period, opening_equity, c
        CAST(coalesce(entries, 0) AS BIGINT) AS entries
 FROM x LEFT JOIN n USING (market, symbol, timeframe, side, take_profit_r, period)
 """
+
+
+def _wide_sql() -> str:
+    cases = [(s, k, f"{s}_tp_{k.replace('.', '_')}r") for s in ("long", "short") for k in ("1.0", "1.5", "3.0")]
+    cols = []
+    for s, k, n in cases:
+        for f in ("outcome", "return_r_gross", "return_r_net", "holding_minutes"):
+            cols.append(f"max({f}) FILTER (WHERE side = '{s}' AND take_profit_r = {k}) AS {n}_{f}")
+    return r"""
+WITH l AS (""" + TRIPLE_BARRIER_LABELS_SQL + r""")
+SELECT market, symbol, timeframe, "timestamp", make_timestamp("timestamp" * 1000) AS datetime_utc,
+       any_value(close) AS close, any_value(entry_timestamp) AS entry_timestamp, any_value(entry_price) AS entry_price,
+       make_timestamp(any_value(entry_timestamp) * 1000) AS entry_datetime_utc, 0.005::DOUBLE AS stop_distance_pct,
+       CAST(240 AS BIGINT) AS max_holding_minutes, 10.0::DOUBLE AS round_trip_cost_bps, 'next_bar_open' AS entry_rule,
+       true AS label_horizon_complete,
+       """ + ",\n       ".join(cols) + r"""
+FROM l GROUP BY market, symbol, timeframe, "timestamp"
+"""
+
+
+LABEL_CASES_WIDE_SQL = _wide_sql()
+
+STORE_CONTRACT_CHECK_SQL = r"""
+WITH c AS (""" + CLEAN_BARS_SQL + r"""), w AS (""" + LABEL_CASES_WIDE_SQL + r"""),
+n AS (SELECT market, symbol, timeframe, "timestamp",
+             lead("timestamp") OVER (PARTITION BY market, symbol, timeframe ORDER BY "timestamp") AS next_ts FROM c)
+SELECT w.market, w.symbol, w.timeframe, count(*) AS rows,
+       count(*) FILTER (WHERE w."timestamp" IS NULL OR w.entry_timestamp IS NULL OR w.entry_price IS NULL
+         OR long_tp_1_0r_outcome IS NULL OR long_tp_1_5r_outcome IS NULL OR long_tp_3_0r_outcome IS NULL
+         OR short_tp_1_0r_outcome IS NULL OR short_tp_1_5r_outcome IS NULL OR short_tp_3_0r_outcome IS NULL
+         OR long_tp_1_0r_return_r_net IS NULL OR long_tp_1_5r_return_r_net IS NULL OR long_tp_3_0r_return_r_net IS NULL
+         OR short_tp_1_0r_return_r_net IS NULL OR short_tp_1_5r_return_r_net IS NULL
+         OR short_tp_3_0r_return_r_net IS NULL) AS null_required,
+       count(*) FILTER (WHERE NOT coalesce(stop_distance_pct > 0, false)) AS bad_stop,
+       count(*) FILTER (WHERE n.next_ts IS NULL OR w.entry_timestamp <> n.next_ts OR entry_rule <> 'next_bar_open'
+                          OR NOT coalesce(label_horizon_complete, false)) AS bad_entry
+FROM w LEFT JOIN n USING (market, symbol, timeframe, "timestamp")
+GROUP BY ALL
+"""
+
+STORE_CONTRACT_CHECK_SQL = STORE_CONTRACT_CHECK_SQL.rstrip() + "\n"
+STORE_CONTRACT_CHECK_SQL = "SELECT *, rows > 0 AND null_required = 0 AND bad_stop = 0 AND bad_entry = 0 AS ok FROM (" + \
+    STORE_CONTRACT_CHECK_SQL + ")"

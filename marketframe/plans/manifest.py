@@ -45,3 +45,26 @@ WHERE NOT EXISTS (SELECT 1 FROM run_markers m WHERE m.processor = c.processor AN
                   AND m.range_start = CAST(c.chunk_start AS TIMESTAMPTZ) AND m.range_end = CAST(c.chunk_end AS TIMESTAMPTZ)
                   AND m.schema_version = 'ohlcv_basic_v2_boundary4')
 """
+
+COVERAGE_REPORT_SQL = r"""
+WITH days AS (
+  SELECT DISTINCT market, symbol, timeframe, CAST(d AS DATE) AS day
+  FROM backfill_requests, unnest(range(start_date::TIMESTAMP, end_date::TIMESTAMP, INTERVAL 1 DAY)) AS t(d)
+  WHERE CAST(d AS DATE) + INTERVAL 1 DAY <= TIMESTAMP '2024-02-03 00:00:00'
+), feeds AS (
+  SELECT * FROM (VALUES ('features', 'apache_flink_pyflink_batch', 'ohlcv_basic_v2_boundary4', false),
+                        ('futures_context', 'futures_context', 'usdm_context_v2_complete_mark', true),
+                        ('trades', 'aggtrade_context', 'aggtrade_1m_v2_from_id', false)) v(feed, processor, version, usdm_only)
+), grid AS (
+  SELECT * FROM days CROSS JOIN feeds WHERE NOT usdm_only OR market = 'usdm'
+)
+SELECT g.market, g.symbol, g.timeframe, g.day, g.feed,
+       CASE WHEN EXISTS (SELECT 1 FROM run_markers m WHERE m.processor = g.processor AND m.schema_version = g.version
+                           AND m.market = g.market AND m.symbol = g.symbol AND m.timeframe = g.timeframe
+                           AND m.range_start <= CAST(g.day AS TIMESTAMPTZ)
+                           AND m.range_end >= CAST(g.day + INTERVAL 1 DAY AS TIMESTAMPTZ)) THEN 'complete'
+            WHEN g.feed = 'trades' AND TIMESTAMP '2024-02-03 00:00:00' > g.day + INTERVAL 1 DAY + INTERVAL 47 HOUR
+              THEN 'unrecoverable'
+            ELSE 'missing' END AS status
+FROM grid g
+"""
