@@ -6,14 +6,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketframe import SERIES_KEY
 from marketframe.functions.time import MINUTE_MS, iso_week, timeframe_ms, utc_date
-from marketframe.operators.blocking import DEFAULT_BLOCK_MS, row_index, running_aggregate
+from marketframe.operators.blocking import BLOCK as BLOCK_COL
+from marketframe.operators.blocking import DEFAULT_BLOCK_MS, block_id, row_index, running_aggregate
 
 K = list(SERIES_KEY)
 CASE = ["side", "take_profit_r"]
@@ -70,15 +72,12 @@ def _greedy(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Dat
         yield out
 
 
-def non_overlapping(trades: DataFrame, keys: Sequence[str] = tuple(K + CASE)) -> DataFrame:
-    """Greedy selection in entry order of trades that do not overlap: a trade
-    is kept if it is the first or enters at or after the exit of the last
-    kept trade (re-entry at the exit time is allowed).
+def non_overlapping_scan(trades: DataFrame, keys: Sequence[str] = tuple(K + CASE)) -> DataFrame:
+    """Greedy selection as one ordered scan per key (reference form).
 
-    The choice is path dependent, so each key is one ordered scan: rows are
-    hash-partitioned by key, sorted within the partition and streamed through
-    ``mapInPandas`` in Arrow batches, carrying only the last exit.  Memory
-    stays bounded however long a key is; keys run in parallel.
+    Rows are hash-partitioned by key, sorted within the partition and
+    streamed through ``mapInPandas`` in Arrow batches carrying only the last
+    exit; memory is bounded, but one key is one task.
     """
     keys = list(keys)
     cols = trades.columns
@@ -87,6 +86,116 @@ def non_overlapping(trades: DataFrame, keys: Sequence[str] = tuple(K + CASE)) ->
     return ordered.mapInPandas(lambda it: _greedy(it, keys), schema).select(*cols, "position")
 
 
+def _chain_pointers(entry: np.ndarray, exit_: np.ndarray) -> np.ndarray:
+    """Next kept trade after each trade: first later entry at or after its exit (n = none)."""
+    n = len(entry)
+    nxt = np.searchsorted(entry, exit_, side="left")
+    return np.maximum(nxt, np.arange(1, n + 1))
+
+
+def _chain_ends(nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Last trade and length of the chain from every trade, by pointer doubling."""
+    n = len(nxt)
+    idx = np.arange(n)
+    f = np.where(nxt < n, nxt, idx)
+    d = (f != idx).astype(np.int64)
+    while True:
+        nf = f[f]
+        if np.array_equal(nf, f):
+            break
+        d = d + d[f]
+        f = nf
+    return f, d + 1
+
+
+CAND_SCHEMA = "_cand int, _entry bigint, _term_exit bigint, _count bigint"
+
+
+def _candidates(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    """For a block: trades that can be its first kept trade (entry at or
+    before the latest exit of earlier blocks, plus the next one), each with
+    the last exit and length of the greedy chain it starts."""
+    pdf = pdf.sort_values(["entry_timestamp", "timestamp"], kind="stable")
+    entry = pdf["entry_timestamp"].to_numpy(np.int64)
+    exit_ = pdf["exit_timestamp"].to_numpy(np.int64)
+    cap = pdf["_cap"].iloc[0]
+    m = len(entry) if pd.isna(cap) else min(len(entry), int(np.searchsorted(entry, int(cap), side="right")) + 1)
+    m = max(m, 1)
+    last, count = _chain_ends(_chain_pointers(entry, exit_))
+    out = pd.DataFrame({k: [pdf[k].iloc[0]] * m for k in keys + [BLOCK_COL]})
+    out["_cand"] = np.arange(m, dtype=np.int32)
+    out["_entry"] = entry[:m]
+    out["_term_exit"] = exit_[last[:m]]
+    out["_count"] = count[:m]
+    return out
+
+
+def _choose(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Per key, in block order: the first candidate entering at or after the
+    running last exit, and the number of trades kept before the block."""
+    key, last_exit, kept = None, None, 0
+    for pdf in batches:
+        rows = []
+        for blk_key, g in pdf.groupby(keys + [BLOCK_COL], sort=False):
+            k = blk_key[:-1]
+            if k != key:
+                key, last_exit, kept = k, None, 0
+            entries = g["_entry"].to_numpy(np.int64)
+            pos = 0 if last_exit is None else int(np.searchsorted(entries, last_exit, side="left"))
+            if pos < len(entries):
+                rows.append((*blk_key, int(g["_cand"].iloc[pos]), kept))
+                kept += int(g["_count"].iloc[pos])
+                last_exit = int(g["_term_exit"].iloc[pos])
+        yield pd.DataFrame(rows, columns=keys + [BLOCK_COL, "_chosen", "_offset"])
+
+
+def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["entry_timestamp", "timestamp"], kind="stable").reset_index(drop=True)
+    entry = pdf["entry_timestamp"].to_numpy(np.int64)
+    nxt = _chain_pointers(entry, pdf["exit_timestamp"].to_numpy(np.int64))
+    i, picked = int(pdf["_chosen"].iloc[0]), []
+    while i < len(entry):
+        picked.append(i)
+        i = int(nxt[i])
+    out = pdf.iloc[picked].copy()
+    out["position"] = int(pdf["_offset"].iloc[0]) + np.arange(len(picked), dtype=np.int64)
+    return out.drop(columns=["_chosen", "_offset", BLOCK_COL])
+
+
+def non_overlapping(trades: DataFrame, keys: Sequence[str] = tuple(K + CASE),
+                    block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+    """Greedy selection in entry order of trades that do not overlap: a trade
+    is kept if it is the first or enters at or after the exit of the last
+    kept trade (re-entry at the exit time is allowed).
+
+    The rule is path dependent but decomposes exactly by time block: inside
+    a block the kept chain depends only on which trade is kept first, and
+    that can only be a trade entering no later than the latest exit of
+    earlier blocks (or the next one).  Each block computes, vectorised, the
+    chain end and length for those few candidates; a scan over the small
+    candidate table picks each block's first trade; each block then walks
+    its chain.  No task holds more than one block of one key.
+    """
+    keys = list(keys)
+    cols = trades.columns
+    d = trades.withColumn(BLOCK_COL, block_id("entry_timestamp", block_ms))
+    per_block = d.groupBy(*keys, BLOCK_COL).agg(F.max("exit_timestamp").alias("_bmax"))
+    prior = Window.partitionBy(*keys).orderBy(BLOCK_COL).rowsBetween(Window.unboundedPreceding, -1)
+    caps = per_block.withColumn("_cap", F.max("_bmax").over(prior)).drop("_bmax")
+    with_cap = d.join(caps, keys + [BLOCK_COL])
+    key_fields = [f for f in d.schema.fields if f.name in keys + [BLOCK_COL]]
+    cand_schema = T.StructType(key_fields + T._parse_datatype_string(CAND_SCHEMA).fields)
+    cands = (with_cap.select(*keys, BLOCK_COL, "entry_timestamp", "exit_timestamp", "timestamp", "_cap")
+             .groupBy(*keys, BLOCK_COL).applyInPandas(lambda p: _candidates(p, keys), cand_schema))
+    choice_schema = T.StructType(key_fields + [T.StructField("_chosen", T.IntegerType()),
+                                               T.StructField("_offset", T.LongType())])
+    chosen = (cands.repartition(*keys).sortWithinPartitions(*keys, BLOCK_COL, "_cand")
+              .mapInPandas(lambda it: _choose(it, keys), choice_schema))
+    out_schema = T.StructType(trades.schema.fields + [T.StructField("position", T.LongType())])
+    return (d.join(chosen, keys + [BLOCK_COL]).groupBy(*keys, BLOCK_COL)
+            .applyInPandas(_walk, out_schema).select(*cols, "position"))
+
+
 def label_trades(labels: DataFrame) -> DataFrame:
     """Valid labels as trades with exit time = entry + holding minutes."""
     return labels.where(F.col("outcome") != "invalid").withColumn(

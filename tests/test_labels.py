@@ -107,3 +107,13 @@ def test_invalid_spec_is_refused():
         ops.BarrierSpec(stop=1.5).validate()
     with pytest.raises(ValueError):
         ops.BarrierSpec(cost_bps=-1).validate()
+
+
+@pytest.mark.parametrize("block_hours", [2, 24, 24 * 7])
+def test_blocked_non_overlap_equals_scan(spark, block_hours):
+    root = data_root("sf0.01")
+    trades = bt.label_trades(plans.default_labels(spark, root)).select(
+        *plans.K, "side", "take_profit_r", "timestamp", "entry_timestamp", "exit_timestamp", "return_r_net")
+    blocked = spark_frame(bt.non_overlapping(trades, block_ms=block_hours * 3_600_000))
+    scan = spark_frame(bt.non_overlapping_scan(trades))
+    assert_same_rows(blocked, scan, keys=LKEY, tol=0)
