@@ -132,20 +132,30 @@ def _candidates(pdf: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
 
 def _choose(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Per key, in block order: the first candidate entering at or after the
-    running last exit, and the number of trades kept before the block."""
-    key, last_exit, kept = None, None, 0
+    running last exit, and the number of trades kept before the block.
+
+    Rows arrive sorted by key, block and candidate; the state (key, block,
+    whether the block is decided, last exit, kept count) is carried across
+    Arrow batches, so a block split between batches is decided once."""
+    key, block, decided, last_exit, kept = None, None, False, None, 0
+    n = len(keys)
+    cols = keys + [BLOCK_COL, "_cand", "_entry", "_term_exit", "_count"]
     for pdf in batches:
         rows = []
-        for blk_key, g in pdf.groupby(keys + [BLOCK_COL], sort=False):
-            k = blk_key[:-1]
+        for r in pdf[cols].itertuples(index=False, name=None):
+            k, b = r[:n], r[n]
             if k != key:
-                key, last_exit, kept = k, None, 0
-            entries = g["_entry"].to_numpy(np.int64)
-            pos = 0 if last_exit is None else int(np.searchsorted(entries, last_exit, side="left"))
-            if pos < len(entries):
-                rows.append((*blk_key, int(g["_cand"].iloc[pos]), kept))
-                kept += int(g["_count"].iloc[pos])
-                last_exit = int(g["_term_exit"].iloc[pos])
+                key, block, decided, last_exit, kept = k, None, False, None, 0
+            if b != block:
+                block, decided = b, False
+            if decided:
+                continue
+            cand, entry, term_exit, count = r[n + 1:]
+            if last_exit is None or entry >= last_exit:
+                rows.append((*k, b, int(cand), kept))
+                kept += int(count)
+                last_exit = int(term_exit)
+                decided = True
         yield pd.DataFrame(rows, columns=keys + [BLOCK_COL, "_chosen", "_offset"])
 
 

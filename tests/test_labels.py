@@ -117,3 +117,18 @@ def test_blocked_non_overlap_equals_scan(spark, block_hours):
     blocked = spark_frame(bt.non_overlapping(trades, block_ms=block_hours * 3_600_000))
     scan = spark_frame(bt.non_overlapping_scan(trades))
     assert_same_rows(blocked, scan, keys=LKEY, tol=0)
+
+
+def test_blocked_non_overlap_with_tiny_arrow_batches(spark):
+    root = data_root("sf0.01")
+    trades = bt.label_trades(plans.default_labels(spark, root)).select(
+        *plans.K, "side", "take_profit_r", "timestamp", "entry_timestamp", "exit_timestamp", "return_r_net")
+    scan = spark_frame(bt.non_overlapping_scan(trades))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        blocked = spark_frame(bt.non_overlapping(trades, block_ms=2 * 3_600_000))
+    finally:
+        spark.conf.set(key, before)
+    assert_same_rows(blocked, scan, keys=LKEY, tol=0)
