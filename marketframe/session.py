@@ -13,7 +13,8 @@ def local_session(cores: int | str = "*", app: str = "marketframe",
     """A local session with the settings the operators expect.
 
     UTC session time zone (every instant is UTC), adaptive execution on, the
-    web UI off, and a checkpoint folder when none is configured.
+    web UI off, streaming state in RocksDB (it grows with the minutes and
+    trade ids seen), and a checkpoint folder when none is configured.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -25,6 +26,8 @@ def local_session(cores: int | str = "*", app: str = "marketframe",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
