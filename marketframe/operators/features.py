@@ -100,20 +100,40 @@ def chunk_boundaries(bars: DataFrame) -> DataFrame:
                       "boundary_rows", status.alias("boundary_status"))
 
 
-def incremental_features(bars: DataFrame) -> DataFrame:
-    """Features of each chunk as if processed chunk by chunk, warmed by up to
-    four contiguous stored bars from earlier chunks.  Windows run per chunk,
-    which a landing bounds in time."""
-    bounds = chunk_boundaries(bars)
-    chunk_rows = bars.select(*K, "timestamp", "run_id", "close").withColumn(OWNED_COL, F.lit(True))
+def _chunk_rows_with_warmup(bars: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each chunk's rows (``_in_chunk``) plus its warm-up rows from earlier chunks, keyed by its run id."""
+    chunk_rows = bars.select(*K, "timestamp", "run_id", "close").withColumn("_in_chunk", F.lit(True))
     warm_keys = (bounds.where(F.col("boundary_rows") > 0)
                  .select(*K, "run_id", "chunk_start", "step_ms",
                          F.explode(F.sequence(F.lit(1), F.col("boundary_rows"))).alias("_r"))
                  .withColumn("timestamp", F.col("chunk_start") - F.col("_r") * F.col("step_ms")))
     warm = (warm_keys.join(bars.select(*K, "timestamp", "close"), K + ["timestamp"])
-            .select(*K, "timestamp", "run_id", "close", F.lit(False).alias(OWNED_COL)))
+            .select(*K, "timestamp", "run_id", "close", F.lit(False).alias("_in_chunk")))
+    return chunk_rows.unionByName(warm)
+
+
+def incremental_features(bars: DataFrame, block_ms: int = DEFAULT_BLOCK_MS) -> DataFrame:
+    """Features of each chunk as if processed chunk by chunk, warmed by up to
+    four contiguous stored bars from earlier chunks.
+
+    The windows run per chunk (series and run id) and, inside a chunk, per
+    time block with a four-row margin, so a chunk of any length spreads over
+    many tasks; warm-up rows lie before the chunk start and so reach the
+    chunk's first block as its margin."""
+    bounds = chunk_boundaries(bars)
+    rows = _chunk_rows_with_warmup(bars, bounds)
+    feats = bar_features(rows, K + ["run_id"], block_ms).where(F.col("_in_chunk")).drop("_in_chunk")
+    return feats.join(bounds.select(*K, "run_id", "boundary_status", "boundary_rows"), K + ["run_id"]).select(
+        *K, "timestamp", "run_id", "close", "ma_5", "return_1m", "boundary_status", "boundary_rows")
+
+
+def incremental_features_per_chunk(bars: DataFrame) -> DataFrame:
+    """The same features with one window over each whole chunk (the plain
+    form, for chunks a landing bounds in time)."""
+    bounds = chunk_boundaries(bars)
     w = Window.partitionBy(*K, "run_id").orderBy("timestamp")
-    feats = chunk_rows.unionByName(warm).withColumns(_feature_columns(w)).where(F.col(OWNED_COL)).drop(OWNED_COL)
+    rows = _chunk_rows_with_warmup(bars, bounds)
+    feats = rows.withColumns(_feature_columns(w)).where(F.col("_in_chunk")).drop("_in_chunk")
     return feats.join(bounds.select(*K, "run_id", "boundary_status", "boundary_rows"), K + ["run_id"]).select(
         *K, "timestamp", "run_id", "close", "ma_5", "return_1m", "boundary_status", "boundary_rows")
 

@@ -3,7 +3,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from marketframe.operators import features as ops
 from marketframe.operators.features import bar_features, incremental_features, reconcile
+from marketframe.plans.bars import load_clean_bars
 from marketframe.plans import features as plans
 from marketframe.session import work_path
 from marketframe.sources import store
@@ -104,3 +106,12 @@ def test_reconcile_counts_mismatches(spark):
     e = spark.createDataFrame([("s", 1, 1.0), ("s", 2, 2.5), ("s", 4, 4.0)], "k string, t int, v double")
     r = reconcile(a, e, ["k", "t"], ["v"], group=["k"]).first()
     assert (r["matched"], r["only_actual"], r["only_expected"], r["v_mismatches"]) == (2, 1, 1, 1)
+
+
+@pytest.mark.parametrize("scale,block_hours", [("sf0.01", 24 * 7), ("sf0.01", 1), ("odd", 3)])
+def test_blocked_chunk_features_equal_one_window_per_chunk(spark, scale, block_hours):
+    bars = load_clean_bars(spark, data_root(scale))
+    blocked = spark_frame(ops.incremental_features(bars, block_ms=block_hours * 3_600_000))
+    plain = spark_frame(ops.incremental_features_per_chunk(bars))
+    assert len(plain) > 0
+    assert_same_rows(blocked, plain, keys=["market", "symbol", "timeframe", "run_id", "timestamp"], tol=1e-12)
