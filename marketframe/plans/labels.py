@@ -112,9 +112,13 @@ def stride_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kept_label_trades(labels: DataFrame) -> DataFrame:
-    trades = bt.label_trades(labels).select(*K, "side", "take_profit_r", "timestamp", "entry_timestamp",
-                                            "exit_timestamp", "return_r_net", "outcome", "holding_minutes")
-    return bt.non_overlapping(trades)
+    """Greedy non-overlapping label trades, checkpointed: the selection reads
+    its input several times and curves, streaks and period P&L read its
+    output several times, so neither the labels nor the selection is
+    recomputed per read."""
+    trades = reuse(bt.label_trades(labels).select(*K, "side", "take_profit_r", "timestamp", "entry_timestamp",
+                                                  "exit_timestamp", "return_r_net", "outcome", "holding_minutes"))
+    return reuse(bt.non_overlapping(trades))
 
 
 def non_overlapping_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +155,7 @@ def r_multiple_backtest(spark: SparkSession, root: str) -> DataFrame:
     label trades; the summary is written as JSON and the trades as Parquet."""
     labels = default_labels(spark, root)
     sampled = reuse(bt.stride_sample(labels))
-    kept = reuse(kept_label_trades(sampled.drop("row_index")).withColumn("r", bt.risk_normalized_r("return_r_net")))
+    kept = kept_label_trades(sampled.drop("row_index")).withColumn("r", bt.risk_normalized_r("return_r_net"))
     curve = reuse(bt.equity_curve(kept))
     summary = bt.case_summary(sampled, kept, curve, bt.loss_streaks(kept))
     path = work_path(spark, "r_multiple")
