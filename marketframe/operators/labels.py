@@ -100,14 +100,21 @@ def _case_arrays(e, win_hi, win_lo, move, s: float, k: float, side: str, stop_hi
     return outcome, gross, net, bars
 
 
-def _label_block(pdf: pd.DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
+def _label_block(pdf: pd.DataFrame, holds: Sequence[int], stops: Sequence[float], targets: Sequence[float],
                  cost_bps: float) -> pd.DataFrame:
-    """Label the owned bars of one series block (its forward margin included).
+    """Label the owned bars of one series block (its forward margin, which
+    covers the longest holding time, included) for every holding time."""
+    pdf = pdf.sort_values("timestamp", kind="stable")
+    return pd.concat([_label_block_hold(pdf, h, stops, targets, cost_bps) for h in holds], ignore_index=True)
+
+
+def _label_block_hold(pdf: pd.DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
+                      cost_bps: float) -> pd.DataFrame:
+    """Labels at one holding time of a block sorted by time.
 
     Row i sees the strided window of bars i+1 .. i+H; each stop, side and
     target is one vectorised comparison and a first-True search.
     """
-    pdf = pdf.sort_values("timestamp", kind="stable")
     n = len(pdf)
     step = int(pdf["_step"].iloc[0])
     h = horizon_bars(step, hold_minutes)
@@ -180,15 +187,19 @@ def frame_schema(targets: Sequence[float]) -> T.StructType:
     return T.StructType(fields)
 
 
-def barrier_frame(bars: DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
-                  cost_bps: float, block_ms: int = DEFAULT_BLOCK_MS,
+def barrier_frame(bars: DataFrame, hold_minutes: int | Sequence[int], stops: Sequence[float],
+                  targets: Sequence[float], cost_bps: float, block_ms: int = DEFAULT_BLOCK_MS,
                   timeframes: Sequence[str] | None = None) -> DataFrame:
-    """Every bar (once per stop) with its entry, a ``label_horizon_complete``
-    flag and, for complete rows, the wide case columns.  ``timeframes``
+    """Every bar (once per holding time and stop) with its entry, a
+    ``label_horizon_complete`` flag and, for complete rows, the wide case
+    columns.  ``hold_minutes`` may list several holding times: one pass
+    labels them all, with a block margin for the longest.  ``timeframes``
     optionally restricts the input."""
-    for s in stops:
-        BarrierSpec(s, tuple(targets), hold_minutes, cost_bps).validate()
-    hold_ms = hold_minutes * MINUTE_MS
+    holds = [int(hold_minutes)] if isinstance(hold_minutes, int) else [int(x) for x in hold_minutes]
+    for hold in holds:
+        for s in stops:
+            BarrierSpec(s, tuple(targets), hold, cost_bps).validate()
+    hold_ms = max(holds) * MINUTE_MS
     blk = max(block_ms, 2 * hold_ms)
     d = bars
     if timeframes is not None:
@@ -200,7 +211,7 @@ def barrier_frame(bars: DataFrame, hold_minutes: int, stops: Sequence[float], ta
     stops, targets = list(stops), list(targets)
 
     def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _label_block(pdf, hold_minutes, stops, targets, cost_bps)
+        return _label_block(pdf, holds, stops, targets, cost_bps)
 
     return blocked.groupBy(*K, "_block").applyInPandas(label, frame_schema(targets))
 
@@ -269,16 +280,11 @@ def label_sweep(bars: DataFrame, stops: Sequence[float] = (0.003, 0.005, 0.01),
                 holds: Sequence[int] = (60, 240), targets: Sequence[float] = (1.0, 1.5, 3.0),
                 cost_bps: float = 10.0, block_ms: int = DEFAULT_BLOCK_MS,
                 timeframes: Sequence[str] | None = None) -> DataFrame:
-    """Labels for every stop and holding time; one labelling pass per
-    holding time serves all stops."""
-    parts = []
-    for hold in holds:
-        f = barrier_frame(bars, hold, stops, targets, cost_bps, block_ms, timeframes).where("label_horizon_complete")
-        parts.append(labels_long(f, targets))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*K, "timestamp", "stop_distance_pct", "max_holding_minutes", "side", "take_profit_r",
+    """Labels for every stop and holding time; one labelling pass serves
+    them all."""
+    f = barrier_frame(bars, list(holds), stops, targets, cost_bps, block_ms, timeframes).where(
+        "label_horizon_complete")
+    return labels_long(f, targets).select(*K, "timestamp", "stop_distance_pct", "max_holding_minutes", "side", "take_profit_r",
                       "outcome", "return_r_net", "holding_minutes")
 
 

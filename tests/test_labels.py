@@ -132,3 +132,12 @@ def test_blocked_non_overlap_with_tiny_arrow_batches(spark):
     finally:
         spark.conf.set(key, before)
     assert_same_rows(blocked, scan, keys=LKEY, tol=0)
+
+
+def test_one_pass_sweep_equals_a_pass_per_holding_time(spark):
+    bars = plans.load_clean_bars(spark, data_root("sf0.01"))
+    together = spark_frame(ops.label_sweep(bars, holds=(60, 240)))
+    apart = ops.label_sweep(bars, holds=(60,)).unionByName(ops.label_sweep(bars, holds=(240,)))
+    assert len(together) > 0
+    assert_same_rows(together, spark_frame(apart),
+                     keys=LKEY + ["stop_distance_pct", "max_holding_minutes"], tol=0)
