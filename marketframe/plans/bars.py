@@ -216,3 +216,25 @@ SELECT run_id, rows, series, bad_rows, CAST(coalesce(duplicate_keys, 0) AS BIGIN
        series = 1 AND rows > 0 AS ok
 FROM r LEFT JOIN k USING (run_id)
 """
+
+
+# Typed bars with the canonical key and the first reason each row is refused.
+_TYPED_BARS_SQL = CLEAN_BARS_SQL[:CLEAN_BARS_SQL.index("), t2 AS (")] + r"""), typed AS (
+  SELECT market,
+         CASE WHEN market = 'usdm' AND NOT contains(s2, ':') THEN s2 || ':USDT' ELSE s2 END AS symbol,
+         timeframe, "timestamp",
+         CASE WHEN "timestamp" IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL
+                   OR volume IS NULL THEN 'unparsable'
+              WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price'
+              WHEN volume < 0 THEN 'negative_volume' END AS drop_reason
+  FROM t1
+)"""
+
+BAR_DROP_COUNTS_SQL = _TYPED_BARS_SQL + r"""
+SELECT market, symbol, timeframe, drop_reason, count(*) AS rows
+FROM typed WHERE drop_reason IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT market, symbol, timeframe, 'duplicate_key' AS drop_reason, sum(n - 1) AS rows
+FROM (SELECT market, symbol, timeframe, "timestamp", count(*) AS n FROM typed WHERE drop_reason IS NULL GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -118,3 +118,8 @@ SELECT r.market, r.symbol, r.day, r.raw_rows, coalesce(d.distinct_trades, 0) AS
        coalesce(v.valid_trades, 0) AS valid_trades, coalesce(v.minutes, 0) AS minutes, r.late_rows
 FROM r LEFT JOIN d USING (market, symbol, day) LEFT JOIN v USING (market, symbol, day)
 """
+
+
+RAW_TRADE_COUNTS_SQL = r"""
+SELECT market, symbol, count(*) AS raw_rows FROM agg_trades GROUP BY ALL
+"""
