@@ -215,6 +215,20 @@ SELECT market, symbol, timeframe, "timestamp", side, k AS take_profit_r, close,
 FROM (SELECT *, 0.0 AS return_r_gross_zero FROM o)
 """
 
+
+def triple_barrier_labels_sql(stop: float = 0.005, hold_minutes: int = 240) -> str:
+    """The label SQL at another stop distance and holding time."""
+    return (TRIPLE_BARRIER_LABELS_SQL.replace("240 * 60000.0", f"{int(hold_minutes)} * 60000.0")
+            .replace("0.005::DOUBLE", f"{float(stop)!r}::DOUBLE"))
+
+
+# Every stop (0.003, 0.005, 0.01) and holding time (60, 240 minutes) of the default sweep.
+LABEL_SWEEP_SQL = "\nUNION ALL\n".join(
+    f"""SELECT market, symbol, timeframe, "timestamp", {stop!r}::DOUBLE AS stop_distance_pct,
+       CAST({hold} AS BIGINT) AS max_holding_minutes, side, take_profit_r, outcome, return_r_net, holding_minutes
+FROM ({triple_barrier_labels_sql(stop, hold)})"""
+    for stop in (0.003, 0.005, 0.01) for hold in (60, 240))
+
 LABEL_OUTCOME_RATES_SQL = r"""
 WITH l AS (""" + TRIPLE_BARRIER_LABELS_SQL + r""")
 SELECT market, symbol, timeframe, side, take_profit_r, count(*) AS labels,
