@@ -105,7 +105,8 @@ def _label_block(pdf: pd.DataFrame, holds: Sequence[int], stops: Sequence[float]
     """Label the owned bars of one series block (its forward margin, which
     covers the longest holding time, included) for every holding time."""
     pdf = pdf.sort_values("timestamp", kind="stable")
-    return pd.concat([_label_block_hold(pdf, h, stops, targets, cost_bps) for h in holds], ignore_index=True)
+    frames = [_label_block_hold(pdf, h, stops, targets, cost_bps) for h in holds]
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
 
 
 def _label_block_hold(pdf: pd.DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
