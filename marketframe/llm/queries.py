@@ -12,6 +12,7 @@ from marketframe.llm.near_duplicates import near_duplicates
 from marketframe.llm.personal_data import KINDS, with_personal_data
 from marketframe.llm.quality import judge_quality
 from marketframe.llm.sentence_pieces import decode, encode
+from marketframe.llm.text_scores import score_texts
 from marketframe.session import work_path
 
 
@@ -70,3 +71,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities of all documents under models learned from six sevenths of them."""
+    docs = _table(spark, root, "documents")
+    scores = score_texts(docs, _part("doc_id", 7) != 2)
+    return scores.withColumn("held_out", _part("doc_id", 7) == 2)
