@@ -114,10 +114,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def with_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", out_col: str = "spans") -> DataFrame:
     """``docs`` with the spans of each text in ``out_col``; an empty array if there are none."""
-    spans = find_personal_data(docs, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-                                                             F.col("spans").alias("_spans"))
-    joined = docs.join(spans, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_col) == F.col("_key")), "left")
-    return joined.withColumn(out_col, F.coalesce("_spans", F.array().cast(spans.schema["_spans"].dataType))).drop("_id", "_key", "_spans")
+    spans = find_personal_data(docs, id_col, text_col).select(F.col("doc_id").alias("_pii_id"), F.col("text_key").alias("_pii_key"),
+                                                             F.col("spans").alias("_pii_spans"))
+    joined = docs.join(spans, (F.col(id_col) == F.col("_pii_id")) & (F.xxhash64(text_col) == F.col("_pii_key")), "left")
+    return joined.withColumn(out_col, F.coalesce("_pii_spans", F.array().cast(spans.schema["_pii_spans"].dataType))).drop("_pii_id", "_pii_key", "_pii_spans")
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.archives import transactions, write_archives
 from marketframe.llm.decontamination import find_passages
+from marketframe.llm.embedding_duplicates import embedding_duplicates
 from marketframe.llm.language import language_dictionaries, predict_language
 from marketframe.llm.near_duplicates import near_duplicates
 from marketframe.llm.personal_data import KINDS, with_personal_data
@@ -78,3 +79,8 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     scores = score_texts(docs, _part("doc_id", 7) != 2)
     return scores.withColumn("held_out", _part("doc_id", 7) == 2)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings with equal labels, at a cosine of 0.98."""
+    return embedding_duplicates(_table(spark, root, "embeddings"))
