@@ -37,6 +37,7 @@ _FULL = sum(((1 << BITS) - 1) << (i * (BITS + 1)) for i in range(LANES))
 _FLAGS = sum(1 << (i * (BITS + 1) + BITS) for i in range(LANES))
 _SEEDS = mix(np.arange(1, 2 * CHUNKS * LANES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 BLOCK_SHINGLES = 2_000_000
+MAP_BITS = 26
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -103,16 +104,34 @@ def _overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat((one[at] == flat).astype(np.int64), np.cumsum([0] + [len(o) for o in others[:-1]]))
 
 
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bit for the hash of each id in a map of fixed size, which tells most other ids apart."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MAP_BITS))
+    rows = ids.select((place / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))").alias("bit")) \
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(1 << (MAP_BITS - 6), np.int64)
+    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return bits
+
+
 def _shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """``(doc_id, shingles)`` of the documents in ``ids``, the set as packed sorted 64-bit hashes."""
+    """``(doc_id, shingles)`` of the documents in ``ids`` and a few more, the set as packed sorted 64-bit hashes.
+
+    A bitmap picks the documents, so that texts are not shuffled.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(_marked(ids))
+
     def build(batches):
         for batch in batches:
+            place = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((bits.value[place >> 6] >> (place & 63)) & 1 == 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([shingle_set(t, size).tobytes() for t in _texts(batch.column(1))],
                                            pa.binary())], ["doc_id", "shingles"])
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return chosen.join(ids.distinct(), "doc_id", "left_semi").mapInArrow(build, "doc_id long, shingles binary")
+    return chosen.withColumn("place", F.pmod(F.xxhash64("doc_id"), F.lit(1 << MAP_BITS))).mapInArrow(
+        build, "doc_id long, shingles binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
