@@ -20,11 +20,14 @@ Documents that meet are confirmed on their full shingle sets:
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from marketframe.llm.graph import components
 from marketframe.llm.words import mix, shingle_set
@@ -36,7 +39,8 @@ _SHIFTS = np.arange(LANES, dtype=np.uint64) * np.uint64(BITS + 1)
 _FULL = sum(((1 << BITS) - 1) << (i * (BITS + 1)) for i in range(LANES))
 _FLAGS = sum(1 << (i * (BITS + 1) + BITS) for i in range(LANES))
 _SEEDS = mix(np.arange(1, 2 * CHUNKS * LANES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
-BLOCK_SHINGLES = 2_000_000
+BLOCK_ROWS = 10_000
+BLOCK_SHINGLES = 4_000_000
 MAP_BITS = 26
 
 
@@ -150,35 +154,72 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         check, "a long, b long")
 
 
-def _join_components(percent: int):
-    """Compares documents of different components under one key and yields the links that join them."""
-    def check(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
-        chunks = np.array(group["chunks"].tolist()).astype(np.uint64)
-        lanes = ((chunks[:, :, None] >> _SHIFTS) & np.uint64((1 << BITS) - 1)).astype(np.uint16)
-        part, slot = group["part"].to_numpy(), int(group["slot"].iloc[0])
-        first, last = int(group["first"].iloc[0]), int(group["last"].iloc[0])
-        own = group["component_id"].to_numpy()
-        label, found = own.copy(), []
-        for i in range(len(sets) - 1):
-            rest = np.arange(i + 1, len(sets))
-            rest = rest[(label[rest] != label[i]) & ((part[rest] == last) if part[i] == first else (part[rest] == first))]
+def _in_blocks(rows: DataFrame, load: str, limit: int) -> GroupedData:
+    """Rows grouped so that keys stay together and no group's ``load`` is far over ``limit``.
+
+    Small keys share a group. The rows of a large key are dealt into parts, and
+    every two of its parts make a group, so that all its pairs still meet.
+    """
+    groups = math.ceil((rows.agg(F.sum(load)).first()[0] or 0) / limit) or 1
+    parts = rows.groupBy("key").agg(F.ceil(F.sum(load) / limit).cast("int").alias("parts"))
+    dealt = (rows.join(parts, "key").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .withColumn("first", F.least("part", "with")).withColumn("last", F.greatest("part", "with")))
+    return dealt.groupBy(F.pmod("key", F.lit(groups)), F.when(F.col("parts") > 1, F.col("key")), "first", "last")
+
+
+def _meetings(group: pd.DataFrame):
+    """For each row, the later rows it has to be compared with, as long as their components differ.
+
+    Yields the row, the others, and the component labels of its key, which the
+    caller may merge. A pair that meets under several keys comes under the first of them.
+    """
+    group.sort_values("key", inplace=True, ignore_index=True)
+    chunks = np.array(group["chunks"].tolist()).astype(np.uint64)
+    lanes = ((chunks[:, :, None] >> _SHIFTS) & np.uint64((1 << BITS) - 1)).astype(np.uint16).reshape(len(group), -1)
+    part, first, last = group["part"].to_numpy(), int(group["first"].iloc[0]), int(group["last"].iloc[0])
+    key, slots, labels = group["key"].to_numpy(), group["slot"].to_numpy(), group["component_id"].to_numpy().copy()
+    edges = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True]))).tolist()
+    for start, end in zip(edges, edges[1:]):
+        slot, label = int(slots[start]), labels[start:end]
+        for i in range(start, end - 1):
+            fits = label[i + 1 - start:] != label[i - start]
+            if first != last:
+                fits &= part[i + 1:end] != part[i]
+            rest = i + 1 + np.flatnonzero(fits)
             apart = lanes[rest] != lanes[i]
-            wrong = apart.sum(axis=2)
-            # A pair that meets under several keys is compared under the first of them.
-            fits = (wrong <= 1) & (np.arange(CHUNKS) * LANES <= slot)
-            chunk = fits.argmax(axis=1)
-            out = np.where(wrong[np.arange(len(rest)), chunk] == 1,
-                           apart[np.arange(len(rest)), chunk].argmax(axis=1), 0)
-            rest = rest[(wrong.sum(axis=1) <= MAX_DIFFERENT) & fits.any(axis=1) & (chunk * LANES + out == slot)]
-            if not len(rest):
+            near = np.count_nonzero(apart, axis=1) <= MAX_DIFFERENT
+            if not near.any():
                 continue
-            both = _overlaps(sets[i], [sets[j] for j in rest])
-            sizes = np.array([len(sets[j]) for j in rest]) + len(sets[i])
+            rest, apart = rest[near], apart[near].reshape(-1, CHUNKS, LANES)
+            wrong = apart.sum(axis=2)
+            chunk = (wrong <= 1).argmax(axis=1)
+            rows = np.arange(len(rest))
+            rest = rest[chunk * LANES + apart[rows, chunk].argmax(axis=1) == slot]
+            if len(rest):
+                yield i, rest, start, label
+
+
+def _compared(group: pd.DataFrame) -> pd.DataFrame:
+    """The rows that have to be compared with any other."""
+    some = np.zeros(len(group), bool)
+    for i, rest, *_ in _meetings(group):
+        some[i] = some[rest] = True
+    return group.loc[some, ["key", "slot", "doc_id", "component_id", "n_shingles", "chunks"]]
+
+
+def _join_components(percent: int):
+    """Compares documents of different components under each key and returns the links that join them."""
+    def check(group: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for i, rest, start, label in _meetings(group):
+            sets = [np.frombuffer(group["shingles"].iat[j], np.uint64) for j in (i, *rest)]
+            both, own = _overlaps(sets[0], sets[1:]), group["component_id"]
+            sizes = np.array([len(x) for x in sets[1:]]) + len(sets[0])
             for j in rest[100 * both >= percent * (sizes - both)]:
-                if label[i] != label[j]:
-                    found.append((own[i], own[j]))
-                    label[label == label[j]] = label[i]
+                if label[i - start] != label[j - start]:
+                    found.append((own.iat[i], own.iat[j]))
+                    label[label == label[j - start]] = label[i - start]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return check
@@ -225,18 +266,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     mixed = placed.groupBy("key").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi")) \
         .where("lo < hi").select("key")
     open_rows = reuse(placed.join(mixed, "key", "left_semi").join(chosen, "doc_id"))
-    other = open_rows.select(F.col("key").alias("key_b"), F.col("component_id").alias("component_b"),
-                             F.col("chunks").alias("chunks_b"))
-    in_range = reuse(open_rows.join(
-        other, F.expr(f"key = key_b and component_id <> component_b and "
-                      f"{lanes_apart('chunks', 'chunks_b')} <= {MAX_DIFFERENT}"), "left_semi"))
-    load = in_range.groupBy("key").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
-    blocks = (in_range.join(load, "key")
-              .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .withColumn("first", F.least("part", "with")).withColumn("last", F.greatest("part", "with")))
-    sets = reuse(_shingle_sets(docs, in_range.select("doc_id"), id_col, text_col, size))
-    more = blocks.join(sets, "doc_id").groupBy("key", "first", "last").applyInPandas(
+    compared = reuse(_in_blocks(open_rows.withColumn("one", F.lit(1)), "one", BLOCK_ROWS).applyInPandas(
+        _compared, "key long, slot int, doc_id long, component_id long, n_shingles long, chunks array<long>"))
+    compared = compared.dropDuplicates(["key", "doc_id"])
+    sets = reuse(_shingle_sets(docs, compared.select("doc_id"), id_col, text_col, size))
+    more = _in_blocks(compared.join(sets, "doc_id"), "n_shingles", BLOCK_SHINGLES).applyInPandas(
         _join_components(percent), "a long, b long")
     joined = components(more).select(F.col("id").alias("component_id"), F.col("component_id").alias("final_id"))
 
