@@ -49,7 +49,7 @@ class Pieces:
         for i in plain:
             for ch in names[i]:
                 self.symbols.setdefault(ch, size + len(self.symbols))
-        self.bos, self.eos, self.vocabulary = sp.bos_id(), sp.eos_id(), size
+        self.bos, self.eos, self.unknown, self.vocabulary = sp.bos_id(), sp.eos_id(), sp.unk_id(), size
         self.bytes = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], dtype=np.uint32)
         scores = np.array([sp.get_score(i) for i in plain])
         rank = np.zeros(size, np.int32)
@@ -177,8 +177,11 @@ class Encoder:
 
 def decode_ids(pieces: Pieces, packed: bytes) -> str:
     """The text of packed ids; a byte that is not part of a character becomes U+FFFD."""
-    text = b"".join(map(pieces.texts.__getitem__, np.frombuffer(packed, "<u4").tolist()))
-    return text.removeprefix(b" ").decode("utf-8", "each_byte")
+    ids = np.frombuffer(packed, "<u4").tolist()
+    text = b"".join(map(pieces.texts.__getitem__, ids))
+    if next((i for i in ids if pieces.texts[i]), None) != pieces.unknown:
+        text = text.removeprefix(b" ")
+    return text.decode("utf-8", "each_byte")
 
 
 def encode(docs: DataFrame, text_col: str = "text", out_col: str = "token_ids", model_file: str | None = None) -> DataFrame:

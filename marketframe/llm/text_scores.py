@@ -86,7 +86,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``. A
     text's tokens are its words and an end mark; null counts as empty.
     ``base_score`` is its log10 probability under add-one word counts and ``score`` under the
-    mixed model, where unknown words have the share of tokens seen once (Good-Turing). If nothing is learned, no token is known. Ids must be unique; other columns are ignored.
+    mixed model, where unknown words have the share of tokens seen once (Good-Turing). If nothing is learned, no
+    token is known. Rows with equal ids are scored together, as parts of one document; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     vocabulary = reuse(texts.where("learn").select("text").mapInArrow(_word_counts, "word binary, n long")
