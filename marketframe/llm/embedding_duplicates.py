@@ -61,7 +61,7 @@ def _linked(threshold: float):
         row = group.iloc[0]
         ids, to_ids, copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "to_ids", "to_copies"))
         unit, to_unit = (np.frombuffer(row[c]).reshape(len(i), -1) for c, i in (("vectors", ids), ("to_vectors", to_ids)))
-        graph, least, queries = SmallWorld.from_bytes(row["graph"]), threshold - MARGIN, unit.astype(np.float32)
+        graph, least, queries = SmallWorld.from_bytes(row["graph"], to_unit), threshold - MARGIN, unit.astype(np.float32)
         audit = np.unique(np.linspace(0, len(ids) - 1, AUDIT).astype(int))
         expected = int((queries[audit] @ graph.vectors.T >= least).sum())
         beam = 32
@@ -113,7 +113,9 @@ def embedding_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     graphs = reuse(dealt.groupBy(*keys, "shard").applyInPandas(
         _graph, "label string, dims int, shard long, ids binary, copies binary, vectors binary, graph binary"))
     to = graphs.select(*keys, F.col("shard").alias("to_shard"), *(F.col(c).alias(f"to_{c}") for c in ("ids", "copies", "vectors")), "graph")
-    found = reuse(graphs.drop("graph", "copies").join(to, keys).groupBy(*keys, "shard", "to_shard").applyInPandas(
+    pairs = graphs.select(*keys, "shard").join(to.select(*keys, "to_shard"), keys)
+    sides = pairs.join(graphs.drop("graph", "copies"), [*keys, "shard"]).join(to, [*keys, "to_shard"])
+    found = reuse(sides.groupBy(*keys, "shard", "to_shard").applyInPandas(
         _linked(threshold), "vec_id long, links long, joined long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links")).withColumnRenamed("vec_id", "first_id")
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("joined").alias("b"))).withColumnRenamed("id", "first_id")

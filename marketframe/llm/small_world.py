@@ -132,10 +132,11 @@ class SmallWorld:
         return search(self.vectors, self.layers[-1], queries, self.descend(queries, -1), min(beam, len(self.vectors)))
 
     def to_bytes(self) -> bytes:
-        return pickle.dumps((self.vectors, [links.astype(np.int32) for links in self.layers]))
+        """The layers without the vectors."""
+        return pickle.dumps([links.astype(np.int32) for links in self.layers])
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> SmallWorld:
+    def from_bytes(cls, data: bytes, vectors: np.ndarray) -> SmallWorld:
         graph = cls.__new__(cls)
-        graph.vectors, graph.layers = pickle.loads(data)
+        graph.vectors, graph.layers = np.ascontiguousarray(vectors, np.float32), pickle.loads(data)
         return graph
