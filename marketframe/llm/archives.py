@@ -6,6 +6,7 @@ response, or the revisit that stands for it, in ``WARC-Concurrent-To``.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest id is a response and the others are revisits of it, without a
     body. Null html is an empty payload; a null url leaves out the target. Line
-    ends in a url are percent-encoded. A repeated row is a capture of its own.
+    ends in a url are percent-encoded. A repeated row is a capture of its own. Files are packed with gzip.
     """
     page = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"),
                         F.replace(F.replace(F.col(url_col).cast("string"), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"))
@@ -58,13 +59,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 F.when(revisit, head).otherwise(F.concat(head, F.col("html")))),
         _record(F.lit("metadata"), name("metadata", F.col("id")), linked | {"Content-Type": F.lit("application/warc-fields")},
                 F.concat(F.lit("capture-id: "), F.col("id").cast("string"), F.lit("\r\n"))))
-    (page.select(F.explode(records).alias("value")).write.option("lineSep", END)
+    (page.select(F.explode(records).alias("value")).write.option("lineSep", END).option("compression", "gzip")
      .option("maxRecordsPerFile", 3 * captures_per_file).text(path))
 
 
 def _parsed(data: memoryview, kinds: tuple[str, ...]):
-    """Records of one archive, by their stated lengths."""
-    data, at = bytes(data), 0
+    """Records of one archive, plain or packed with gzip, by their stated lengths."""
+    data, at = gzip.decompress(data) if data[:2] == b"\x1f\x8b" else bytes(data), 0
     while (at := data.find(b"WARC/", at)) >= 0:
         head = data.index(END.encode(), at)
         fields = {k.strip().lower(): v.strip() for k, _, v in
