@@ -20,6 +20,7 @@ from marketframe.session import reuse
 
 SHARD = 16_384
 AUDIT = 128
+WIDE = 512
 MARGIN = 1e-5
 
 
@@ -38,53 +39,75 @@ def _graph(group: pd.DataFrame) -> pd.DataFrame:
                          "vectors": [unit.tobytes()], "graph": [SmallWorld(unit).to_bytes()]})
 
 
-def _within(graph: SmallWorld, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and node with at least the similarity; a query whose whole beam qualifies gets a wider one."""
-    found, rest = [], np.arange(len(queries))
+def _links(graph: SmallWorld, unit: np.ndarray, to_unit: np.ndarray, threshold: float, beam: int):
+    """Yields pairs of query and node with at least the cosine, in parts of bounded size.
+
+    A query whose whole beam qualifies gets a wider one. A beam wider than ``WIDE`` takes in the whole shard.
+    """
+    rest, n = np.arange(len(unit)), len(to_unit)
     while len(rest):
-        wider = []
-        step = max(16, min(512, 4_000_000 // max(len(graph.vectors), 8 * beam)))
+        beam, wider = beam if beam <= WIDE else n, [rest[:0]]
+        step = max(16, min(512, 4_000_000 // max(n, 8 * beam)))
         for at in range(0, len(rest), step):
             part = rest[at:at + step]
-            ids, near = graph.nearest(queries[part], beam)
-            full = (near[:, -1] >= least) & (beam < len(graph.vectors))
+            if beam >= n:
+                row, node = np.nonzero(unit[part] @ to_unit.T >= threshold)
+                yield part[row], node
+                continue
+            ids, near = graph.nearest(unit[part].astype(np.float32), beam)
+            full = near[:, -1] >= threshold - MARGIN
             wider.append(part[full])
-            row, column = np.nonzero((near >= least) & ~full[:, None])
-            found.append((part[row], ids[row, column]))
+            row, column = np.nonzero((near >= threshold - MARGIN) & ~full[:, None])
+            query, node = part[row], ids[row, column]
+            fits = np.einsum("ij,ij->i", unit[query], to_unit[node]) >= threshold
+            yield query[fits], node[fits]
         rest, beam = np.concatenate(wider), 4 * beam
-    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _audited_beam(graph: SmallWorld, unit: np.ndarray, to_unit: np.ndarray, threshold: float) -> int:
+    """The first beam that misses no link of ``AUDIT`` queries compared with the whole shard."""
+    some = unit[np.unique(np.linspace(0, len(unit) - 1, AUDIT).astype(int))]
+    expected, beam = some @ to_unit.T >= threshold, 32
+    while beam <= WIDE:
+        found = np.zeros_like(expected)
+        for query, node in _links(graph, some, to_unit, threshold, beam):
+            found[query, node] = True
+        if found[expected].all():
+            break
+        beam *= 4
+    return beam
+
+
+def _join(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``low``, the smallest place joined with each place, after joining a with b."""
+    while True:
+        x, y = low[a], low[b]
+        apart = x != y
+        if not apart.any():
+            return low
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(low, np.maximum(x, y), np.minimum(x, y))
+        while ((lower := low[low]) != low).any():
+            low = lower
 
 
 def _linked(threshold: float):
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        """Links of one block of vectors into one shard: how many each vector has, and a label for what they join."""
+        """Links of one shard of vectors into another: how many each vector has, and a label for what they join."""
         row = group.iloc[0]
         ids, to_ids, copies = (np.frombuffer(row[c], np.int64) for c in ("ids", "to_ids", "to_copies"))
         unit, to_unit = (np.frombuffer(row[c]).reshape(len(i), -1) for c, i in (("vectors", ids), ("to_vectors", to_ids)))
-        graph, least, queries = SmallWorld.from_bytes(row["graph"], to_unit), threshold - MARGIN, unit.astype(np.float32)
-        audit = np.unique(np.linspace(0, len(ids) - 1, AUDIT).astype(int))
-        expected = int((queries[audit] @ graph.vectors.T >= least).sum())
-        beam = 32
-        while True:
-            a, b = _within(graph, queries, least, beam)
-            if beam >= len(to_ids) or np.isin(a, audit).sum() >= expected:
-                break
-            beam *= 4
-        exact = np.concatenate([np.einsum("ij,ij->i", unit[a[i:i + 65536]], to_unit[b[i:i + 65536]]) for i in range(0, len(a), 65536)] or [np.zeros(0)])
-        fits = (exact >= threshold) & (ids[a] != to_ids[b])
-        a, b = a[fits], b[fits]
-        total = np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
+        graph = SmallWorld.from_bytes(row["graph"], to_unit)
         every, place = np.unique(np.concatenate((ids, to_ids)), return_inverse=True)
-        left, right, low = place[:len(ids)][a], place[len(ids):][b], np.arange(len(every))
-        while True:
-            before = low.copy()
-            np.minimum.at(low, left, low[right])
-            np.minimum.at(low, right, low[left])
-            low = low[low]
-            if (low == before).all():
-                break
+        own, other = place[:len(ids)], place[len(ids):]
+        low, total = np.arange(len(every)), np.zeros(len(ids))
+        for a, b in _links(graph, unit, to_unit, threshold, _audited_beam(graph, unit, to_unit, threshold)):
+            different = ids[a] != to_ids[b]
+            a, b = a[different], b[different]
+            total += np.bincount(a, weights=copies[b], minlength=len(ids))
+            low = _join(low, own[a], other[b])
         out = pd.DataFrame({"vec_id": every, "links": 0, "joined": every[low]})
-        out.loc[place[:len(ids)], "links"] = total
+        out.loc[own, "links"] = total.astype(np.int64)
         return out[(out["links"] > 0) | (out["joined"] != out["vec_id"])]
 
     return link

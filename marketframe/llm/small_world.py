@@ -6,6 +6,8 @@ import pickle
 
 import numpy as np
 
+from marketframe.llm.words import distinct
+
 DEGREE = 16
 BUILD_BEAM = 48
 BATCH = 512
@@ -24,10 +26,9 @@ def search(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, entries:
     at, node = np.repeat(np.arange(rows), entries.shape[1]), entries.reshape(-1)
     at, node = at[node >= 0], node[node >= 0]
     while len(at):
-        key = np.unique(at * n + node)
-        at, node = key // n, key % n
         fresh = ~seen[at, node]
-        at, node = at[fresh], node[fresh]
+        key = distinct(at[fresh] * n + node[fresh])
+        at, node = key // n, key % n
         if not len(at):
             new_rows = np.zeros(0, np.int64)
         else:

@@ -23,6 +23,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting is much faster here than the hash table of ``np.unique``."""
+    x = np.sort(x)
+    return x[np.concatenate(([True], x[1:] != x[:-1]))] if len(x) else x
+
+
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x5851F42D4C957F2D
@@ -88,4 +94,4 @@ def shingle_set(text: bytes, size: int = 5) -> np.ndarray:
     words = word_hashes(text)
     if 0 < len(words) < size:
         return combine(words, len(words)) ^ np.uint64(len(words))
-    return np.unique(combine(words, size))
+    return distinct(combine(words, size))
