@@ -52,24 +52,25 @@ def floor_to(ms, step_ms) -> Column:
 
 
 def utc_date(ms) -> Column:
-    return F.to_date(instant(ms))
+    """The UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(as_column(ms) / DAY_MS).cast("int"))
 
 
 def iso_week(ms) -> Column:
     """ISO week text ``YYYY-Www`` with the ISO week-numbering year."""
-    ts = instant(ms)
-    year = F.extract(F.lit("YEAROFWEEK"), ts)
-    week = F.weekofyear(ts)
+    day = utc_date(ms)
+    year = F.extract(F.lit("YEAROFWEEK"), day)
+    week = F.weekofyear(day)
     return F.format_string("%04d-W%02d", year, week)
 
 
 def calendar_columns(ms) -> dict[str, Column]:
     """UTC hour, minute, weekday (Monday 0), date and ISO week of epoch ms."""
-    ts = instant(ms)
+    c, day = as_column(ms), utc_date(ms)
     return {
-        "hour_utc": F.hour(ts).cast("int"),
-        "minute_utc": F.minute(ts).cast("int"),
-        "day_of_week_utc": F.weekday(ts).cast("int"),
-        "date_utc": F.to_date(ts),
+        "hour_utc": F.pmod(F.floor(c / HOUR_MS), F.lit(24)).cast("int"),
+        "minute_utc": F.pmod(F.floor(c / MINUTE_MS), F.lit(60)).cast("int"),
+        "day_of_week_utc": F.weekday(day).cast("int"),
+        "date_utc": day,
         "iso_week": iso_week(ms),
     }

@@ -27,8 +27,9 @@ OWNED = "_owned"
 DEFAULT_BLOCK_MS = 7 * DAY_MS
 
 
-def block_id(ts: str, block_ms: int):
-    return F.floor(F.col(ts) / F.lit(float(block_ms))).cast("bigint")
+def block_id(ts: str, block_ms):
+    """Number of the block, of ``block_ms`` (a number or column), that a time falls into."""
+    return F.floor(F.col(ts) / (F.lit(float(block_ms)) if isinstance(block_ms, int) else block_ms)).cast("bigint")
 
 
 def _edge_rows(d: DataFrame, keys: list[str], ts: str, n: int, last: bool, cols: list[str]) -> DataFrame:
@@ -74,15 +75,15 @@ def with_row_margin(df: DataFrame, keys: Sequence[str], ts: str = "timestamp",
     return out
 
 
-def with_time_margin_after(df: DataFrame, ts: str, block_ms: int, margin_ms) -> DataFrame:
+def with_time_margin_after(df: DataFrame, ts: str, block_ms, margin_ms) -> DataFrame:
     """Rows tagged with their block, plus copies, in the previous block, of
     rows lying less than ``margin_ms`` after a block start.
 
-    ``margin_ms`` may be a column; it must not exceed ``block_ms``.
+    Both lengths may be columns; ``margin_ms`` must not exceed ``block_ms``.
     """
     d = df.withColumn(BLOCK, block_id(ts, block_ms))
     margin = margin_ms if not isinstance(margin_ms, int) else F.lit(margin_ms)
-    offset = F.col(ts) - F.col(BLOCK) * F.lit(block_ms)
+    offset = F.col(ts) - F.col(BLOCK) * (F.lit(block_ms) if isinstance(block_ms, int) else block_ms)
     copies = d.where(offset < margin).withColumn(BLOCK, F.col(BLOCK) - 1).withColumn(OWNED, F.lit(False))
     return d.withColumn(OWNED, F.lit(True)).unionByName(copies)
 

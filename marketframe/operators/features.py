@@ -64,30 +64,31 @@ def chunk_boundaries(bars: DataFrame) -> DataFrame:
     """Per landed chunk (series and run id): start, order within the series,
     warm-up rows found in earlier chunks and the boundary status.
 
-    Warm-up row r (1-based, newest first) must sit exactly r steps before the
-    chunk start and belong to an earlier chunk; the search stops at the first
-    miss.
+    The stored rows before the chunk start, newest first, warm the chunk as
+    long as row r (1-based) sits exactly r steps before the start; a row off
+    the grid ends the search. Only rows within four steps can match, so rows
+    are looked up by the step they fall into.
     """
     chunks = bars.groupBy(*K, "run_id").agg(F.min("timestamp").alias("chunk_start"))
     sw = Window.partitionBy(*K).orderBy("chunk_start", "run_id")
     chunks = (chunks.withColumn("chunk_order", F.row_number().over(sw))
               .withColumn("_series_start", F.first("chunk_start").over(sw))
               .withColumn("_step", timeframe_ms("timeframe")))
-    cands = (chunks.where(F.col("_step").isNotNull())
-             .select(*K, "run_id", "chunk_order", "chunk_start", "_step",
-                     F.explode(F.sequence(F.lit(1), F.lit(WARMUP_ROWS))).alias("_r"))
-             .withColumn("timestamp", F.col("chunk_start") - F.col("_r") * F.col("_step")))
-    owner = (bars.select(*K, "timestamp", F.col("run_id").alias("_owner_run"))
-             .join(chunks.select(*K, F.col("run_id").alias("_owner_run"), F.col("chunk_order").alias("_owner_order")),
-                   K + ["_owner_run"]))
-    # Inner join first so the small candidate side can be broadcast; then
-    # bring back the misses with a join between two small tables.
-    hits = (cands.join(owner, K + ["timestamp"])
-            .where(F.col("_owner_order") < F.col("chunk_order"))
-            .select(*K, "run_id", "_r", F.lit(True).alias("_hit")))
-    matched = cands.join(hits, K + ["run_id", "_r"], "left").withColumn("_hit", F.coalesce("_hit", F.lit(False)))
-    n = (matched.groupBy(*K, "run_id")
-         .agg(F.coalesce(F.min(F.when(~F.col("_hit"), F.col("_r"))) - 1, F.lit(WARMUP_ROWS)).alias("boundary_rows")))
+    near = (chunks.where(F.col("_step").isNotNull())
+            .select(*K, "run_id", "chunk_order", "chunk_start", "_step",
+                    F.explode(F.sequence(F.lit(0), F.lit(WARMUP_ROWS))).alias("_r"))
+            .withColumn("_slot", F.floor(F.col("chunk_start") / F.col("_step")) - F.col("_r")))
+    stored = (bars.withColumn("_slot", F.floor(F.col("timestamp") / timeframe_ms("timeframe")))
+              .select(*K, "_slot", "timestamp", F.col("run_id").alias("_owner_run"))
+              .join(chunks.select(*K, F.col("run_id").alias("_owner_run"), F.col("chunk_order").alias("_owner_order")),
+                    K + ["_owner_run"]))
+    newest = F.slice(F.sort_array(F.collect_set("timestamp"), asc=False), 1, WARMUP_ROWS)
+    before = (near.join(stored, K + ["_slot"])
+              .where((F.col("_owner_order") < F.col("chunk_order")) & (F.col("timestamp") < F.col("chunk_start")))
+              .groupBy(*K, "run_id", "chunk_start", "_step").agg(newest.alias("_newest")))
+    on_grid = F.transform("_newest", lambda t, i: t == F.col("chunk_start") - (i + 1) * F.col("_step"))
+    miss = F.array_position(on_grid, F.lit(False))
+    n = before.select(*K, "run_id", F.when(miss > 0, miss - 1).otherwise(F.size("_newest")).alias("boundary_rows"))
     out = chunks.join(n, K + ["run_id"], "left").withColumn(
         "boundary_rows", F.coalesce("boundary_rows", F.lit(0)).cast("int"))
     has_earlier = (F.col("chunk_order") > 1) & (F.col("_series_start") < F.col("chunk_start"))

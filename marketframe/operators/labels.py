@@ -201,14 +201,15 @@ def barrier_frame(bars: DataFrame, hold_minutes: int | Sequence[int], stops: Seq
         for s in stops:
             BarrierSpec(s, tuple(targets), hold, cost_bps).validate()
     hold_ms = max(holds) * MINUTE_MS
-    blk = max(block_ms, 2 * hold_ms)
     d = bars
     if timeframes is not None:
         d = d.where(F.col("timeframe").isin(list(timeframes)))
     d = (d.select(*K, "timestamp", "open", "high", "low", "close")
          .withColumn("_step", timeframe_ms("timeframe")).where(F.col("_step").isNotNull()))
     h = F.greatest(F.lit(1), F.bround(F.lit(float(hold_ms)) / F.col("_step"), 0).cast("bigint"))
-    blocked = with_time_margin_after(d, "timestamp", blk, h * F.col("_step"))
+    # Long bars get longer blocks, so that a horizon never reaches past the next block.
+    horizon_ms = h * F.col("_step")
+    blocked = with_time_margin_after(d, "timestamp", F.greatest(F.lit(block_ms), 2 * horizon_ms), horizon_ms)
     stops, targets = list(stops), list(targets)
 
     def label(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from marketframe import SERIES_KEY
 from marketframe.functions.symbols import bare_symbol
-from marketframe.functions.time import instant
+from marketframe.functions.time import instant, utc_date
 from marketframe.operators.bars import chunk_grid_completeness
 from marketframe.operators.features import (FEATURE_SCHEMA_VERSION, bar_features, bar_features_by_lags,
                                             chunk_boundaries, incremental_features as chunk_features,
@@ -32,8 +32,8 @@ def feature_rows(bars: DataFrame) -> DataFrame:
     f = bar_features(bars)
     return f.withColumns({
         "feature_schema_version": F.lit(FEATURE_SCHEMA_VERSION),
-        "year": F.year("datetime_utc").cast("int"),
-        "month": F.month("datetime_utc").cast("int"),
+        "year": F.year(utc_date("timestamp")).cast("int"),
+        "month": F.month(utc_date("timestamp")).cast("int"),
     }).select(*FEATURE_COLUMNS)
 
 
@@ -121,8 +121,7 @@ def select_series(features: DataFrame, symbol: str, market: str, timeframe: str,
     lo = F.unix_millis(F.to_timestamp(F.lit(start)))
     hi = F.unix_millis(F.to_timestamp(F.lit(end)))
     months = (F.col("year") * 100 + F.col("month")).between(
-        F.year(F.to_timestamp(F.lit(start))) * 100 + F.month(F.to_timestamp(F.lit(start))),
-        F.year(F.to_timestamp(F.lit(end))) * 100 + F.month(F.to_timestamp(F.lit(end))))
+        *(F.year(utc_date(t)) * 100 + F.month(utc_date(t)) for t in (lo, hi)))
     want = F.upper(F.regexp_replace(F.lit(symbol), "/", ""))
     return features.where(
         (F.col("market") == market) & (F.col("timeframe") == timeframe) & months
