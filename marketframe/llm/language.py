@@ -30,9 +30,11 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
     texts = texts.withColumn("order", F.xxhash64("text"))
     excerpt = F.substring("text", F.greatest(F.lit(1), ((F.length("text") - chars_per_text) / 2).cast("int")),
                           F.lit(chars_per_text))
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("order"))
-    rows = (texts.select("lang", "order", excerpt.alias("excerpt")).withColumn("rank", rank)
-            .where(F.col("rank") <= texts_per_language).dropDuplicates(["lang", "rank"])
+    # Copies count once before any ranking, and 64 parts per language are ranked before the language itself.
+    distinct = texts.groupBy("lang", "order").agg(F.min(excerpt).alias("excerpt")).withColumn("part", F.pmod("order", F.lit(64)))
+    first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("order"))
+    rows = (distinct.withColumn("rank", first("lang", "part")).where(F.col("rank") <= texts_per_language)
+            .withColumn("rank", first("lang")).where(F.col("rank") <= texts_per_language)
             .orderBy("lang", "rank").collect())
     found: dict[str, list[str]] = {}
     for row in rows:
