@@ -5,13 +5,10 @@ scanned for the first touch of the stop or the target, and the trade expires
 at bar i+H otherwise.  A signal is labelled only when bar i+H exists exactly
 H steps after bar i.
 
-Plan shape: series are cut into time blocks, each block gets a forward
-margin of H steps (exact, because a complete horizon lies within H steps),
-and each block is labelled by one vectorised NumPy function through
-``applyInPandas``: forward windows are strided views, and every stop, side
-and target is one comparison over the window matrix.  The work per task is
-bounded by the block size, the wide case columns leave the function once,
-and the long form is a plain ``inline`` over them.
+Series are cut into time blocks with a margin of H steps after each, which holds
+every complete horizon. Within a block, the highest highs and lowest lows over
+spans of doubling length lead to the first touch of any level in about log2(H)
+steps. Outcomes and returns follow from the touched bars as column expressions.
 """
 
 from __future__ import annotations
@@ -21,10 +18,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketframe import SERIES_KEY
 from marketframe.functions.time import MINUTE_MS, instant, timeframe_ms
@@ -76,116 +71,66 @@ def horizon_bars(step_ms: int, hold_minutes: int) -> int:
     return max(1, round(hold_minutes * MINUTE_MS / step_ms))
 
 
-def _first_touch(mask: np.ndarray) -> np.ndarray:
-    """1-based column of the first True per row, 0 when none."""
-    return np.where(mask.any(axis=1), mask.argmax(axis=1) + 1, 0)
-
-
-def _case_arrays(e, win_hi, win_lo, move, s: float, k: float, side: str, stop_hit, h: int, cost_bps: float):
-    valid = e > 0
-    if side == "long":
-        tp = _first_touch(win_hi >= (e * (1.0 + s * k))[:, None])
-        expired = move / s
-    else:
-        tp = _first_touch(win_lo <= (e * (1.0 - s * k))[:, None])
-        expired = -(move / s)
-    st = stop_hit
-    is_stop = (st > 0) & ((tp == 0) | (st <= tp))
-    is_tp = ~is_stop & (tp > 0)
-    outcome = np.where(~valid, "invalid",
-                       np.where(is_stop, "stop_loss", np.where(is_tp, "take_profit", "time_expired")))
-    gross = np.where(~valid, 0.0, np.where(is_stop, -1.0, np.where(is_tp, float(k), expired)))
-    net = np.where(~valid, 0.0, gross - (cost_bps / 10000.0) / s)
-    bars = np.where(~valid, 0, np.where(is_stop, st, np.where(is_tp, tp, h)))
-    return outcome, gross, net, bars
-
-
-def _label_block(pdf: pd.DataFrame, holds: Sequence[int], stops: Sequence[float], targets: Sequence[float],
-                 cost_bps: float) -> pd.DataFrame:
-    """Label the owned bars of one series block (its forward margin, which
-    covers the longest holding time, included) for every holding time."""
-    pdf = pdf.sort_values("timestamp", kind="stable")
-    frames = [_label_block_hold(pdf, h, stops, targets, cost_bps) for h in holds]
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def _label_block_hold(pdf: pd.DataFrame, hold_minutes: int, stops: Sequence[float], targets: Sequence[float],
-                      cost_bps: float) -> pd.DataFrame:
-    """Labels at one holding time of a block sorted by time.
-
-    Row i sees the strided window of bars i+1 .. i+H; each stop, side and
-    target is one vectorised comparison and a first-True search.
-    """
-    n = len(pdf)
-    step = int(pdf["_step"].iloc[0])
-    h = horizon_bars(step, hold_minutes)
-    ts = pdf["timestamp"].to_numpy(np.int64)
-    o, hi, lo, c = (pdf[x].to_numpy(np.float64) for x in ("open", "high", "low", "close"))
-    own = pdf[OWNED].to_numpy(bool)
-    complete = np.zeros(n, dtype=bool)
-    if n > h:
-        complete[: n - h] = (ts[h:] - ts[: n - h]) == h * step
-    complete &= own
-    keep = np.nonzero(own)[0]
-    has_next = keep < n - 1
-    nxt = np.minimum(keep + 1, n - 1)
-    base = {
-        "market": pdf["market"].to_numpy()[keep], "symbol": pdf["symbol"].to_numpy()[keep],
-        "timeframe": pdf["timeframe"].to_numpy()[keep], "timestamp": ts[keep], "close": c[keep],
-        "entry_timestamp": pd.array(np.where(has_next, ts[nxt], 0), dtype="Int64"),
-        "entry_price": np.where(has_next, o[nxt], np.nan),
-        "label_horizon_complete": complete[keep],
-        "max_holding_minutes": np.full(len(keep), hold_minutes, dtype=np.int64),
-    }
-    base["entry_timestamp"][~has_next] = pd.NA
-    sig = np.nonzero(complete[keep])[0]
-    idx = keep[sig]
-    if len(idx):
-        e = o[idx + 1]
-        win_hi = sliding_window_view(hi[1:], h)[idx]
-        win_lo = sliding_window_view(lo[1:], h)[idx]
-        move = (c[idx + h] - e) / e
-    frames = []
-    for s in stops:
-        cols = dict(base)
-        cols["stop_distance_pct"] = np.full(len(keep), float(s))
-        if len(idx):
-            stop_hit = {"long": _first_touch(win_lo <= (e * (1.0 - s))[:, None]),
-                        "short": _first_touch(win_hi >= (e * (1.0 + s))[:, None])}
-        for side in SIDES:
-            for k in targets:
-                name = case_name(side, k)
-                outcome = np.full(len(keep), None, dtype=object)
-                gross = np.full(len(keep), np.nan)
-                net = np.full(len(keep), np.nan)
-                held = pd.array([pd.NA] * len(keep), dtype="Int64")
-                if len(idx):
-                    oc, gr, nt, bars = _case_arrays(e, win_hi, win_lo, move, s, k, side, stop_hit[side], h,
-                                                    cost_bps)
-                    outcome[sig], gross[sig], net[sig] = oc, gr, nt
-                    held[sig] = bars.astype(np.int64) * (step // MINUTE_MS)
-                cols[f"{name}_outcome"] = outcome
-                cols[f"{name}_return_r_gross"] = gross
-                cols[f"{name}_return_r_net"] = net
-                cols[f"{name}_holding_minutes"] = held
-        frames.append(pd.DataFrame(cols))
-    return pd.concat(frames, ignore_index=True)
-
-
-def frame_schema(targets: Sequence[float]) -> T.StructType:
-    fields = [T.StructField("market", T.StringType()), T.StructField("symbol", T.StringType()),
-              T.StructField("timeframe", T.StringType()), T.StructField("timestamp", T.LongType()),
-              T.StructField("close", T.DoubleType()), T.StructField("entry_timestamp", T.LongType()),
-              T.StructField("entry_price", T.DoubleType()), T.StructField("label_horizon_complete", T.BooleanType()),
-              T.StructField("max_holding_minutes", T.LongType()), T.StructField("stop_distance_pct", T.DoubleType())]
-    for side in SIDES:
-        for k in targets:
-            name = case_name(side, k)
-            fields += [T.StructField(f"{name}_outcome", T.StringType()),
-                       T.StructField(f"{name}_return_r_gross", T.DoubleType()),
-                       T.StructField(f"{name}_return_r_net", T.DoubleType()),
-                       T.StructField(f"{name}_holding_minutes", T.LongType())]
-    return T.StructType(fields)
+class Spans:
+    """Highest values over spans of doubling length, to find where a level is first reached."""
+
+    def __init__(self, values: np.ndarray, reach: int):
+        self.highest = [np.append(values, np.full(2 * reach + 1, -np.inf))]
+        while 2 ** len(self.highest) <= reach:
+            last, width = self.highest[-1], 2 ** (len(self.highest) - 1)
+            self.highest.append(np.fmax(last, np.append(last[width:], np.full(width, -np.inf))))
+
+    def first(self, start: np.ndarray, level: np.ndarray, within: int) -> np.ndarray:
+        """The place, from 1 on, of the first value from ``start`` on that is at least ``level``; 0 if none of ``within`` is."""
+        at = start.copy()
+        for k in reversed(range(len(self.highest))):
+            at += np.where(self.highest[k][at] < level, 2 ** k, 0)
+        place = at - start + 1
+        return np.where(place <= within, place, 0)
+
+
+def _touches(bars: pd.DataFrame, holds: Sequence[int], stops: Sequence[float], distances: Sequence[float]) -> pd.DataFrame:
+    """For the owned bars of a block, each holding time and stop: in which bar each distance (in R) up and down is first reached."""
+    bars = bars.sort_values("timestamp", kind="stable", ignore_index=True)
+    step, own = int(bars["_step"].iloc[0]), np.flatnonzero(bars[OWNED])
+    horizons = [horizon_bars(step, hold) for hold in holds]
+    highs, lows = Spans(bars["high"].to_numpy(), max(horizons)), Spans(-bars["low"].to_numpy(), max(horizons))
+    bars["entry_timestamp"], bars["entry_price"] = bars["timestamp"].shift(-1).astype("Int64"), bars["open"].shift(-1)
+    parts = []
+    for hold, h in zip(holds, horizons):
+        complete = (bars["timestamp"].shift(-h) - bars["timestamp"] == h * step).to_numpy()[own]
+        start = own[complete] + 1
+        entry = bars["open"].to_numpy()[start]
+        for stop in stops:
+            part = bars.assign(exit_price=bars["close"].shift(-h), horizon=h, max_holding_minutes=hold, stop_distance_pct=stop).iloc[own]
+            part["label_horizon_complete"] = complete
+            for i, r in enumerate(distances):
+                up, down = np.zeros((2, len(own)), np.int64)
+                up[complete] = highs.first(start, entry * (1.0 + stop * r), h)
+                down[complete] = lows.first(start, -(entry * (1.0 - stop * r)), h)
+                part[f"up_{i}"], part[f"down_{i}"] = up, down
+            parts.append(part)
+    return pd.concat(parts, ignore_index=True)
+
+
+def _case_columns(targets: Sequence[float], cost_bps: float) -> list[Column]:
+    """Outcome, gross and net R and holding time of each case, from the bars of the first touches; null without a whole horizon."""
+    entry, stop, cols = F.col("entry_price"), F.col("stop_distance_pct"), []
+    moved = (F.col("exit_price") - entry) / entry / stop
+    for side, ahead, behind, drift in (("long", "up", "down", moved), ("short", "down", "up", -moved)):
+        for i, r in enumerate(targets, 1):
+            lost, won = F.nullif(F.col(f"{behind}_0"), F.lit(0)), F.nullif(F.col(f"{ahead}_{i}"), F.lit(0))
+
+            def by_outcome(invalid, stopped, reached, expired):
+                return F.when(F.col("label_horizon_complete"), F.when(entry <= 0, invalid).when(
+                    lost <= F.coalesce(won, lost), stopped).when(won.isNotNull(), reached).otherwise(expired))
+
+            gross = by_outcome(F.lit(0.0), F.lit(-1.0), F.lit(float(r)), drift)
+            values = (by_outcome(*map(F.lit, ("invalid", "stop_loss", "take_profit", "time_expired"))), gross,
+                      F.when(entry <= 0, gross).otherwise(gross - F.lit(cost_bps / 10000.0) / stop),
+                      by_outcome(F.lit(0), lost, won, F.col("horizon")) * F.floor(F.col("_step") / MINUTE_MS))
+            cols += [v.alias(f"{case_name(side, r)}_{field}") for v, field in zip(values, CASE_FIELDS)]
+    return cols
 
 
 def barrier_frame(bars: DataFrame, hold_minutes: int | Sequence[int], stops: Sequence[float],
@@ -210,12 +155,15 @@ def barrier_frame(bars: DataFrame, hold_minutes: int | Sequence[int], stops: Seq
     # Long bars get longer blocks, so that a horizon never reaches past the next block.
     horizon_ms = h * F.col("_step")
     blocked = with_time_margin_after(d, "timestamp", F.greatest(F.lit(block_ms), 2 * horizon_ms), horizon_ms)
-    stops, targets = list(stops), list(targets)
-
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _label_block(pdf, holds, stops, targets, cost_bps)
-
-    return blocked.groupBy(*K, "_block").applyInPandas(label, frame_schema(targets))
+    distances = [1.0, *targets]
+    base = [*K, "timestamp", "close", "entry_timestamp", "entry_price", "label_horizon_complete", "max_holding_minutes", "stop_distance_pct"]
+    reached = [f"{way}_{i}" for i in range(len(distances)) for way in ("up", "down")]
+    schema = ("market string, symbol string, timeframe string, timestamp long, close double, entry_timestamp long, entry_price double, "
+              "label_horizon_complete boolean, max_holding_minutes long, stop_distance_pct double, exit_price double, horizon long, "
+              "_step long, " + ", ".join(f"{c} long" for c in reached))
+    names = [*base, "exit_price", "horizon", "_step", *reached]
+    touched = blocked.groupBy(*K, "_block").applyInPandas(lambda block: _touches(block, holds, stops, distances)[names], schema)
+    return touched.select(*base, *_case_columns(targets, cost_bps))
 
 
 def barrier_signals(bars: DataFrame, spec: BarrierSpec = BarrierSpec(), block_ms: int = DEFAULT_BLOCK_MS,
