@@ -103,8 +103,8 @@ def bar_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_series(spark: SparkSession, root: str, symbol: str = "BTCUSDT", market: str = "spot",
-                timeframe: str = "1m", start: str = "2024-01-20T00:00:00Z",
-                end: str = "2024-01-21T00:00:00Z") -> DataFrame:
+                timeframe: str = "1m", start: str = "2024-01-07T00:00:00Z",
+                end: str = "2024-01-25T00:00:00Z") -> DataFrame:
     """One series of the feature store in ``[start, end)``; the symbol
     matches with or without '/', in any case."""
     pub = publish_features(load_clean_bars(spark, root), work_path(spark, "features"))
@@ -145,7 +145,7 @@ READ_SERIES_SQL = r"""
 WITH f AS (""" + FEATURE_BACKFILL_SQL + r""")
 SELECT market, symbol, timeframe, "timestamp", close, ma_5, return_1m FROM f
 WHERE upper(replace(symbol, '/', '')) = 'BTCUSDT' AND market = 'spot' AND timeframe = '1m'
-  AND "timestamp" >= 1705708800000 AND "timestamp" < 1705795200000
+  AND "timestamp" >= 1704585600000 AND "timestamp" < 1706140800000
 """
 
 BARS_CSV_EXPORT_SQL = r"""
