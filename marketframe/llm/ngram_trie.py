@@ -1,21 +1,14 @@
-"""A byte n-gram model in a trie whose pointers are Elias-Fano coded.
+"""Counted word n-grams in a trie whose pointers are Elias-Fano coded.
 
-Each level holds one byte label per n-gram, in order of its parent, and the
-monotone numbers at which each parent's children begin, as a row of bits: a one
-per child and a zero after each parent's last. Probabilities and back-off weights are
-logarithms quantised to 8 bits. A finished trie is one block of bytes, which tasks
-map into memory.
+A context has one label per word seen after it. Labels lie in order of their
+context, and the monotone numbers at which each context's labels begin are a row of bits: a one
+per label and a zero after each context's last.
 """
 
 from __future__ import annotations
 
-import pickle
-import tempfile
-
 import numpy as np
 
-ORDER = 5
-SPACE = 32
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _ZEROS = (8 - _BITS.sum(axis=1)).astype(np.uint8)
 # The places of each byte's zeros, in order: a stable sort puts zeros first.
@@ -50,98 +43,42 @@ class Pointers:
         return np.where(parent > 0, place - k, 0)
 
 
-def build(grams: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-    """The trie of counted n-grams: for each length from 1, bytes packed into integers, and their counts.
-
-    An n-gram's prefix and suffix must be counted at least as often as itself.
-    Probabilities interpolate each length with the next shorter one; what
-    a context gives to shorter ones grows with its number of followers and with
-    the count of followers left out.
-    """
-    single = np.zeros(256)
-    single[grams[0][0]] = grams[0][1]
-    p = (single + 1) / (single.sum() + 256)
-    keys, counts = np.arange(256), single
-    levels = [{"log_p": np.log10(p), "children": None}]
-    for n, (gram, count) in enumerate(grams[1:], 2):
-        order = np.argsort(gram)
-        gram, count = gram[order].astype(np.int64), count[order].astype(float)
-        parent = np.searchsorted(keys, gram >> 8)
-        shorter = np.searchsorted(keys, gram & ((1 << (8 * (n - 1))) - 1))
-        kinds = np.bincount(parent, minlength=len(keys))
-        spread = np.maximum(kinds, 1)
-        kept = np.bincount(parent, weights=count, minlength=len(keys))
-        total = np.maximum(counts, kept)
-        back = (total - kept + spread) / (total + spread)
-        p = count / (total + spread)[parent] + back[parent] * p[shorter]
-        levels[-1] |= {"log_back": np.log10(back), "pointers": Pointers.pack(kinds)}
-        levels.append({"log_p": np.log10(p), "labels": (gram & 255).astype(np.uint8)})
-        keys, counts = gram, count
-    parts, index, at = [], [], 0
-    for level in levels:
-        arrays = dict(level.get("pointers", {}))
-        if "labels" in level:
-            arrays["labels"] = level["labels"]
-        for name in ("log_p", "log_back"):
-            if name in level:
-                low = float(level[name].min(initial=0))
-                arrays[name] = np.round(level[name] / (low or 1) * 255).astype(np.uint8)
-                arrays[f"{name}_of"] = (np.arange(256) / 255 * low).astype(np.float32)
-        index.append({k: (at := at + (-at % 8), a.dtype.str, len(a), at := at + a.nbytes)[:3] for k, a in arrays.items()})
-        parts += arrays.values()
-    data = b"".join(a.tobytes() + bytes(-a.nbytes % 8) for a in parts)
-    head = pickle.dumps(index)
-    return len(head).to_bytes(8, "little") + head + bytes(-len(head) % 8) + data
-
-
 class Trie:
-    """A built trie, read through a memory map of an unnamed temporary file."""
+    """All n-grams of some contexts, from hashed contexts, labels of the words after them, and counts; repeated ones are added up.
 
-    def __init__(self, data: bytes):
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
-            mapped = np.memmap(file, dtype=np.uint8, mode="r")
-        size = int.from_bytes(data[:8], "little")
-        start = 8 + size + (-size % 8)
-        self.levels = [{k: mapped[start + at:start + at + n * np.dtype(t).itemsize].view(t) for k, (at, t, n) in level.items()}
-                       for level in pickle.loads(data[8:8 + size])]
-        self.pointers = [Pointers(v["bits"], v["before"]) if "bits" in v else None for v in self.levels]
+    ``at`` is the n-gram of each given entry. By Witten and Bell, a context that was
+    seen ``c`` times before ``k`` different words leaves ``k / (c + k)`` to words not seen after it.
+    """
 
-    def child(self, n: int, parent: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """The n-gram that each (n-1)-gram makes with a byte, or -1: the successor of the byte among the labels."""
-        labels, pointers = self.levels[n - 1]["labels"], self.pointers[n - 2]
-        lo, end = pointers.begin(parent), pointers.begin(parent + 1)
-        hi = end.copy()
+    def __init__(self, context: np.ndarray, label: np.ndarray, times: np.ndarray):
+        order = np.lexsort((label, context))
+        context, label = context[order], label[order]
+        head = np.ones(len(order), bool)
+        head[1:] = context[1:] != context[:-1]
+        new = head.copy()
+        new[1:] |= label[1:] != label[:-1]
+        self.at = np.empty(len(order), np.int64)
+        self.at[order] = np.cumsum(new) - 1
+        counts = np.bincount(self.at, weights=times)
+        parent = np.cumsum(head[new]) - 1
+        self.contexts, self.labels = context[head], label[new]
+        kinds, total = np.bincount(parent), np.bincount(parent, weights=counts)
+        self.pointers = Pointers(**Pointers.pack(kinds))
+        self.log_p = np.log10(counts / (total + kinds)[parent])
+        self.log_back = np.log10(kinds / (total + kinds))
+
+    def score(self, context: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each n-gram was seen, and its log10 probability or else what its context leaves to shorter ones."""
+        if not len(self.contexts):
+            return np.zeros(len(context), bool), np.zeros(len(context))
+        parent = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        known = self.contexts[parent] == context
+        lo, end = self.pointers.begin(parent), self.pointers.begin(parent + 1)
+        hi, last = end.copy(), len(self.labels) - 1
         while (open_ := lo < hi).any():
             middle = (lo + hi) >> 1
-            less = labels[np.minimum(middle, len(labels) - 1)] < byte
+            less = self.labels[np.minimum(middle, last)] < label
             lo, hi = np.where(open_ & less, middle + 1, lo), np.where(open_ & ~less, middle, hi)
-        hit = (lo < end) & (labels[np.minimum(lo, len(labels) - 1)] == byte) if len(labels) else lo < 0
-        return np.where(hit, lo, -1)
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with the space that ends it, after a space."""
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        text = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8)
-        first = np.zeros(len(text), bool)
-        first[np.cumsum(sizes) - sizes] = True
-        node, total = text.astype(np.int64), self._value(0, "log_p", text)
-        inside = ~first
-        for n in range(2, len(self.levels) + 1):
-            if self.pointers[n - 2] is None:
-                break
-            at = np.flatnonzero(inside[1:] & (node[:-1] >= 0)) + 1
-            context = node[at - 1]
-            found = self.child(n, context, text[at])
-            hit = found >= 0
-            total[at[hit]] = self._value(n - 1, "log_p", found[hit])
-            total[at[~hit]] += self._value(n - 2, "log_back", context[~hit])
-            node = np.full(len(text), -1)
-            node[at] = found
-        total[first] = 0
-        return np.add.reduceat(total, np.cumsum(sizes) - sizes) if len(words) else np.zeros(0)
-
-    def _value(self, level: int, name: str, node: np.ndarray) -> np.ndarray:
-        values = self.levels[level]
-        return values[f"{name}_of"][values[name][node]].astype(np.float64)
+        found = np.minimum(lo, last)
+        seen = known & (lo < end) & (self.labels[found] == label)
+        return seen, np.where(seen, self.log_p[found], np.where(known, self.log_back[parent], 0.0))

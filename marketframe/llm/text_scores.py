@@ -1,146 +1,232 @@
 """Log probabilities of whole texts under language models learned from a corpus.
 
-Word counts over all learned texts give a unigram model. The spelling of the
-counted words gives a byte n-gram model, kept in a compact trie; it tells which
-rare words look like words of the corpus, and smooths their counts. Words that were never
-learned are one class of unknown words in both models.
-
-Frequent words are looked up in each task; their number is bounded, as each has
-at least a ``FREQUENT``-th of all tokens. The other words of a text are joined
-with the counts, and none of them is frequent enough to make a hot key.
+Each word is scored after the two words before it. If the three were never seen together,
+its probability is what their context leaves to other words times that after one word, and then that of
+the word alone. Words that were never learned are one class of unknown words.
+
+All n-grams are kept. They are dealt by their context over shards whose number
+grows with the corpus, so each task holds the trie of a bounded part; texts meet the
+tries there, and only what a trie hasn't seen goes on to the shards of shorter n-grams.
+Words and contexts are 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.ngram_trie import ORDER, Trie, build
+from marketframe.llm.ngram_trie import Trie
+from marketframe.llm.words import mix, word_hashes
 from marketframe.session import reuse
 
 FREQUENT = 1_000_000
-MAX_GRAMS = 2_000_000
-END = b""
+SHARD = 3_000_000
+BLOCK = 500_000
+START, END = np.uint64(0x5D7A2C91E4B80F36), np.uint64(0xC3196EF05A8D47B2)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_TYPES = {"docs": np.int64, "context": np.uint64, "word": np.uint64, "label": np.uint32, "before": np.uint64, "times": np.uint32, "score": np.float64}
+_DEALT = "shard int, learned boolean, " + ", ".join(f"{name} binary" for name in _TYPES)
+_VALUES = "doc_id long, word long, asked long, times long, known long, base double, score double"
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, with A-Z in lower case, and the end mark."""
-    return [*text.lower().split(), END]
+def _blocks(batches):
+    """Texts as ``(ids, learned, first, words)``: the hashed words of many texts with end marks, and where each text begins."""
+    ids, learned, found, size = [], [], [], 0
 
+    def block():
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.repeat(np.array(ids, np.int64), sizes), np.repeat(np.array(learned, bool), sizes), np.cumsum(sizes) - sizes, np.concatenate(found)
 
-def _texts(column: pa.Array):
-    return (x.as_py() or b"" for x in column.cast(pa.large_binary()))
-
-
-def _word_counts(batches):
-    """Counts of the tokens of a partition, in parts of bounded size."""
-    def rows():
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-    seen = Counter()
     for batch in batches:
-        for text in _texts(batch.column(0)):
-            seen.update(tokens(text))
-            if len(seen) > 1_000_000:
-                yield rows()
-                seen.clear()
-    yield rows()
+        for doc, text, learn in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), batch.column(2).to_pylist()):
+            ids.append(doc)
+            learned.append(learn)
+            found.append(np.append(word_hashes(text.as_py() or b""), END))
+            size += len(found[-1])
+            if size > BLOCK:
+                yield block()
+                ids, learned, found, size = [], [], [], 0
+    if ids:
+        yield block()
+
+
+def _before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """What stands before each word of its text."""
+    out = np.concatenate((words[:1], words[:-1]))
+    out[first] = START
+    return out
+
+
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first of equal rows, in order, and how many there are of each."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = mix(key * _FACTOR + column.view(np.uint64))
+    _, at, times = np.unique(key, return_index=True, return_counts=True)
+    order = np.argsort(at)
+    return at[order], times[order]
+
+
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    """Rows of packed columns; missing ones are empty."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r["shard"] for r in rows], pa.int32()), pa.array([r["learned"] for r in rows], pa.bool_()),
+         *(pa.array([r[name].astype(kind, copy=False).tobytes() if name in r else b"" for r in rows], pa.binary()) for name, kind in _TYPES.items())],
+        ["shard", "learned", *_TYPES])
+
+
+def _deal(shards: int, learned: bool, by: np.ndarray, **columns: np.ndarray) -> list[dict]:
+    """A row for each shard, with the entries whose context ``by`` belongs there."""
+    shard = (by % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.uint32)
+    order = np.argsort(shard, kind="stable")
+    found, at = np.unique(shard[order], return_index=True)
+    parts = {name: np.split(column[order], at[1:]) for name, column in columns.items()}
+    return [{"shard": int(s), "learned": learned} | {name: part[i] for name, part in parts.items()} for i, s in enumerate(found)]
 
 
-def _gram_counts(batches):
-    """Counts of the byte n-grams in words, each word as often as it was seen."""
-    for batch in batches:
-        words, weight = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-        text = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8).astype(np.int64)
-        sizes = np.array([len(w) + 2 for w in words], np.int64)
-        place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        weight, gram = np.repeat(weight, sizes), text
-        for n in range(1, ORDER + 1):
-            if n > 1:
-                gram = np.concatenate(([0], gram[:-1])) << 8 | text
-            ends = place >= max(n - 1, 1)
-            found, at = np.unique(gram[ends], return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(found), n)), pa.array(found),
-                 pa.array(np.bincount(at, weights=weight[ends], minlength=len(found)).astype(np.int64))], ["size", "gram", "n"])
-
-
-def spelling_trie(vocabulary: DataFrame) -> bytes:
-    """The n-gram trie of ``vocabulary(word, n)``. N-grams rarer than one in ``MAX_GRAMS`` are left out, which bounds its size."""
-    counts = reuse(vocabulary.select("word", "n").mapInArrow(_gram_counts, "size long, gram long, n long")
-                   .groupBy("size", "gram").agg(F.sum("n").alias("n")))
-    total = counts.where("size = 1").agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") >= total / MAX_GRAMS).toPandas()
-    return build([(part["gram"].to_numpy(np.int64), part["n"].to_numpy(np.int64))
-                  for part in (rows[rows["size"] == n] for n in range(1, ORDER + 1))])
+def _word_counts(batches):
+    for _, _, _, words in _blocks(batches):
+        word, n = np.unique(words, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def _triples(shards: int):
+    """Every word after two others: learned ones to be counted and scored, the others with what shorter n-grams need."""
+    def deal(batches):
+        for ids, learned, first, words in _blocks(batches):
+            one = _before(words, first)
+            context = mix(_before(one, first) * _FACTOR + one)
+            at, times = _distinct(ids, learned.astype(np.uint64), context, words)
+            for own in (True, False):
+                k = at[learned[at] == own]
+                if len(k):
+                    more = {} if own else {"word": words[k], "before": one[k]}
+                    yield _rows(_deal(shards, own, context[k], docs=ids[k], context=context[k], label=words[k].astype(np.uint32),
+                                      times=times[learned[at] == own], **more))
+    return deal
+
+
+def _pairs(shards: int):
+    """Counts of every learned word after one other."""
+    def deal(batches):
+        for _, _, first, words in _blocks(batches):
+            one = _before(words, first)
+            at, times = _distinct(one, words)
+            order = np.argsort(one[at])  # equal contexts side by side pack well
+            at, times = at[order], times[order]
+            yield _rows(_deal(shards, True, one[at], context=one[at], word=words[at], times=times))
+    return deal
+
+
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), _TYPES[name])
+
+
+def _sums(docs: np.ndarray, values: np.ndarray) -> dict:
+    found, at = np.unique(docs, return_inverse=True)
+    return {"shard": -1, "learned": False, "docs": found, "score": np.bincount(at, weights=values, minlength=len(found))}
+
+
+def _score_triples(shards: int):
+    def score(table: pa.Table) -> pa.Table:
+        mask = table.column("learned")
+        own, other = table.filter(mask), table.filter(pa.compute.invert(mask))
+        times = _column(own, "times")
+        trie = Trie(_column(own, "context"), _column(own, "label"), times)
+        docs, word, one, again = (_column(other, name) for name in ("docs", "word", "before", "times"))
+        seen, value = trie.score(_column(other, "context"), _column(other, "label"))
+        left = ~seen
+        sums = _sums(np.concatenate((_column(own, "docs"), docs)), np.concatenate((trie.log_p[trie.at] * times, value * again)))
+        return pa.Table.from_batches([_rows([sums, *_deal(shards, False, one[left], docs=docs[left], context=one[left], word=word[left], times=again[left])])])
+    return score
+
+
+def _score_pairs(table: pa.Table) -> pa.Table:
+    mask = table.column("learned")
+    own, other = table.filter(mask), table.filter(pa.compute.invert(mask))
+    trie = Trie(*(_column(own, name) for name in ("context", "word", "times")))
+    docs, word, times = (_column(other, name) for name in ("docs", "word", "times"))
+    seen, value = trie.score(_column(other, "context"), word)
+    left = {"shard": -1, "learned": False, "docs": docs[~seen], "word": word[~seen], "times": times[~seen]}
+    return pa.Table.from_batches([_rows([_sums(docs, value * times), left])])
+
+
+def _values(docs, **columns) -> pa.RecordBatch:
+    """Rows of ``_VALUES``; a missing word is null, other missing columns are 0."""
+    kinds = {"word": pa.int64(), "asked": pa.int64(), "times": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+    return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), *(
+        pa.array(columns[name]).cast(kind) if name in columns else pa.nulls(len(docs), kind) if name == "word" else pa.array(np.zeros(len(docs)), pa.float64()).cast(kind)
+        for name, kind in kinds.items())], ["doc_id", *kinds])
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores every text under models learned from the rows where ``learn`` holds.
 
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``. A
-    text's tokens are its words and an end mark; null counts as empty.
+    text's tokens are its words, with A-Z in lower case, and an end mark; null counts as empty.
     ``base_score`` is its log10 probability under add-one word counts and ``score`` under the
-    mixed model, where unknown words have the share of tokens seen once (Good-Turing). If nothing is learned, no
+    model of words in context, where unknown words have the share of tokens seen once (Good-Turing). If nothing is learned, no
     token is known. Rows with equal ids are scored together, as parts of one document; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    vocabulary = reuse(texts.where("learn").select("text").mapInArrow(_word_counts, "word binary, n long")
-                       .groupBy("word").agg(F.sum("n").alias("n")))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    learned = texts.where("learn")
+    vocabulary = reuse(learned.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
     n, v = size["n"], size["v"]
     unknown = (size["once"] + 1) / (n + 2)
-    share = docs.sparkSession.sparkContext.broadcast
-    trie = share(spelling_trie(vocabulary))
-
-    def values(words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spelled = Trie(trie.value) if not opened else opened[0]
-        opened[:] = [spelled]
-        mixed = (1 - unknown) * (counts + v * 10.0 ** spelled.score(words)) / (n + v)
-        return np.log10((counts + 1) / (n + v + 1)), np.log10(mixed)
-
-    opened: list[Trie] = []
+    shards = n // SHARD + 1
     limit = max(n / FREQUENT, 1)
-    rows = vocabulary.where(F.col("n") >= limit).toPandas()
-    frequent = share(dict(zip(map(bytes, rows["word"]), rows["n"].tolist())))
-
-    def split(batches):
+    rows = vocabulary.where(F.col("n") >= limit).orderBy("word").toPandas()
+    frequent = docs.sparkSession.sparkContext.broadcast((rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)))
+
+    def count(word: np.ndarray) -> np.ndarray:
+        """Counts of frequent words; 0 for others."""
+        words, counts = frequent.value
+        if not len(words):
+            return np.zeros(len(word), np.int64)
+        at = np.minimum(np.searchsorted(words, word), len(words) - 1)
+        return np.where(words[at] == word, counts[at], 0)
+
+    def alone(batches):
         """A row with the sums over a text's frequent words, and one for each of its other words."""
-        known = {}
-        for batch in batches:
-            if not known and frequent.value:
-                words = list(frequent.value)
-                counts = np.array([frequent.value[w] for w in words], dtype=float)
-                known = dict(zip(words, zip(*(x.tolist() for x in values(words, counts)))))
-            ids, word, times, base, score = [], [], [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), _texts(batch.column(1))):
-                found = tokens(text)
-                near = [known[w] for w in found if w in known]
-                rare = Counter(w for w in found if w not in known)
-                ids += [doc] * (len(rare) + 1)
-                word += [None, *rare]
-                times += [len(near), *rare.values()]
-                base += [sum(x for x, _ in near)] + [None] * len(rare)
-                score += [sum(x for _, x in near)] + [None] * len(rare)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(word, pa.binary()), pa.array(times, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(score, pa.float64())], ["doc_id", "word", "times", "base", "score"])
-
-    def valued(batches):
+        for ids, _, _, words in _blocks(batches):
+            at, times = _distinct(ids, words)
+            ids, word = ids[at], words[at].view(np.int64)
+            seen = count(word)
+            near = seen > 0
+            doc, of = np.unique(ids, return_inverse=True)
+            total = lambda x: np.bincount(of[near], weights=x[near], minlength=len(doc))
+            asked = total(times).astype(np.int64)
+            yield _values(doc, asked=asked, known=asked, base=total(times * np.log10((seen + 1) / (n + v + 1))))
+            yield _values(ids[~near], word=word[~near], asked=times[~near])
+
+    def flat(batches):
+        """Sums of texts, and words left to be scored alone unless they are frequent."""
         for batch in batches:
-            base, score = values(batch.column(0).to_pylist(), batch.column(1).to_numpy().astype(float))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(score)], ["word", "n", "base_each", "score_each"])
-
-    parts = texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(split, "doc_id long, word binary, times long, base double, score double")
-    each = vocabulary.where(F.col("n") < limit).mapInArrow(valued, "word binary, n long, base_each double, score_each double")
-    times, rare = F.col("times"), F.col("word").isNotNull()
-    value = lambda own, each_, missing: F.sum(F.when(rare, times * F.coalesce(each_, F.lit(missing))).otherwise(F.col(own))).alias(own)
-    return (parts.join(each, "word", "left").groupBy("doc_id").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(rare & F.col("n").isNull(), 0).otherwise(times)).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"), value("base", F.col("base_each"), -math.log10(n + v + 1)),
-        value("score", F.col("score_each"), math.log10(unknown))).withColumnRenamed("base", "base_score"))
+            for row in batch.select(["docs", "word", "times", "score"]).to_pylist():
+                doc, word, times, score = (np.frombuffer(row[k], _TYPES[k]) for k in ("docs", "word", "times", "score"))
+                if not len(word):
+                    yield _values(doc, score=score)
+                    continue
+                word = word.view(np.int64)
+                seen = count(word)
+                near = seen > 0
+                yield _values(doc[near], score=times[near] * np.log10((1 - unknown) * seen[near] / max(n, 1)))
+                yield _values(doc[~near], word=word[~near], times=times[~near])
+
+    triples = reuse(texts.mapInArrow(_triples(shards), _DEALT).groupBy("shard").applyInArrow(_score_triples(shards), _DEALT))
+    pairs = learned.mapInArrow(_pairs(shards), _DEALT).union(triples.where("shard >= 0")).groupBy("shard").applyInArrow(_score_pairs, _DEALT)
+    parts = reuse(texts.mapInArrow(alone, _VALUES).union(triples.where("shard < 0").union(pairs).mapInArrow(flat, _VALUES))
+                  .groupBy("doc_id", "word").agg(*(F.sum(c).alias(c) for c in ("asked", "times", "known", "base", "score"))))
+    found = F.col("n").isNotNull()
+    rare = parts.where("word is not null").join(vocabulary.where(F.col("n") < limit), "word", "left").select(
+        "doc_id", "asked", F.when(found, F.col("asked")).otherwise(0).alias("known"),
+        (F.col("asked") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n + v + 1)))).alias("base"),
+        (F.col("times") * F.when(found, F.log10(F.col("n") * ((1 - unknown) / max(n, 1)))).otherwise(math.log10(unknown))).alias("score"))
+    return (parts.where("word is null").select("doc_id", "asked", "known", "base", "score").union(rare).groupBy("doc_id").agg(
+        F.sum("asked").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score")))

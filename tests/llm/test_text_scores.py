@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketframe.llm import text_scores as module
-from marketframe.llm.ngram_trie import ORDER, Trie, build
+from marketframe.llm.ngram_trie import Trie
 from marketframe.llm.text_scores import score_texts
 
 
@@ -55,21 +55,64 @@ def test_nothing_learned_and_empty_table(spark):
     assert score_texts(table.limit(0), F.lit(True)).collect() == []
 
 
+def _plain_score(docs, learned, text):
+    """The model of words in context, from plain counts."""
+    grams = {k: Counter() for k in (1, 2, 3)}
+    after = {2: {}, 3: {}}
+    padded = lambda t: ["<", "<", *tokens(t)]
+    for i, t in docs:
+        words = padded(t)
+        for at in range(2, len(words)) if learned(i) else ():
+            for k in grams:
+                grams[k][tuple(words[at - k + 1:at + 1])] += 1
+    for k in after:
+        for gram, n in grams[k].items():
+            after[k].setdefault(gram[:-1], []).append(n)
+    n = grams[1].total()
+    unknown = (sum(x == 1 for x in grams[1].values()) + 1) / (n + 2)
+
+    def p(gram):
+        if len(gram) == 1:
+            return (1 - unknown) * grams[1][gram] / n if gram in grams[1] else unknown
+        seen = after[len(gram)].get(gram[:-1])
+        if not seen:
+            return p(gram[1:])
+        return (grams[len(gram)][gram] or len(seen) * p(gram[1:])) / (sum(seen) + len(seen))
+
+    words = padded(text)
+    return sum(math.log10(p(tuple(words[at - 2:at + 1]))) for at in range(2, len(words)))
+
+
+def test_score_equals_plain_trigram_model_over_any_shards(spark, monkeypatch):
+    docs = [(i, t) for i, t in _docs() if i % 4 == 2 or i > 290]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    for shard, frequent in ((3_000_000, 1_000_000), (10_000, 100)):
+        monkeypatch.setattr(module, "SHARD", shard)
+        monkeypatch.setattr(module, "FREQUENT", frequent)
+        rows = {r["doc_id"]: r["score"] for r in score_texts(table, F.col("doc_id") % 7 != 2).collect()}
+        for i, text in docs[::9] + docs[-8:]:
+            assert math.isclose(rows[i], _plain_score(docs, lambda d: d % 7 != 2, text), rel_tol=1e-9)
+
+
+def test_shuffled_words_are_less_likely(spark):
+    # Made-up sentences; the last text has the words of the one before it in another order.
+    rng = random.Random(3)
+    parts = ["the old man", "a small boat", "sailed over", "the calm sea", "before dawn", "with his dog"]
+    texts = [" ".join(rng.choices(parts, k=12)) for _ in range(200)]
+    texts.append(" ".join(rng.sample(texts[-1].split(), len(texts[-1].split()))))
+    rows = {r["doc_id"]: r for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") < 199).collect()}
+    assert math.isclose(rows[199]["base_score"], rows[200]["base_score"])
+    assert rows[200]["score"] < rows[199]["score"] - 5
+
+
 def test_trie_finds_every_gram_and_sums_to_one():
     rng = np.random.default_rng(1)
-    text = rng.choice(np.frombuffer(b"abcd ", np.uint8), 4000).astype(np.int64)
-    grams, gram = [], text
-    for n in range(1, ORDER + 1):
-        gram = text if n == 1 else (gram[:-1] << 8) | text[n - 1:]
-        grams.append(np.unique(gram, return_counts=True))
-    trie = Trie(build(grams))
-    nodes = {(): None} | {(b,): b for b in range(256)}
-    for n, (keys, _) in enumerate(grams[1:], 2):
-        parts = [tuple(int(k).to_bytes(n, "big")) for k in keys]
-        found = trie.child(n, np.array([nodes[p[:-1]] for p in parts]), np.array([p[-1] for p in parts], np.uint8))
-        assert (found >= 0).all() and len(set(found.tolist())) == len(parts)
-        nodes |= dict(zip(parts, found.tolist()))
-        assert (trie.child(n, found[:1] * 0 + nodes[parts[0][:-1]], np.array([250], np.uint8)) == -1).all()
-    # The probabilities of all words of one byte, given the space before, with the word's end taken out again.
-    first = [trie.score([bytes([b])])[0] for b in range(256)]
-    assert sum(10 ** s for s in first) < 1.02
+    context, word = rng.integers(0, 300, 4000).astype(np.uint64), rng.integers(0, 40, 4000).astype(np.uint64)
+    trie = Trie(context, word, np.ones(4000))
+    seen, value = trie.score(context, word)
+    assert seen.all() and np.array_equal(value, trie.log_p[trie.at])
+    assert not trie.score(context, word + np.uint64(40))[0].any()
+    for c in np.unique(context):
+        seen, value = trie.score(np.full(41, c), np.arange(41, dtype=np.uint64))
+        assert math.isclose((10 ** value[seen]).sum() + 10 ** value[40], 1)
+    assert [x.tolist() for x in trie.score(np.array([999], np.uint64), word[:1])] == [[False], [0.0]]
