@@ -64,9 +64,24 @@ def _links(graph: SmallWorld, unit: np.ndarray, to_unit: np.ndarray, threshold:
         rest, beam = np.concatenate(wider), 4 * beam
 
 
+def _moved(unit: np.ndarray, threshold: float) -> np.ndarray:
+    """Up to ``AUDIT`` of the vectors, each turned in a random direction until its cosine to where it was is just above the threshold."""
+    own = unit[np.unique(np.linspace(0, len(unit) - 1, AUDIT).astype(int))]
+    aside = np.random.default_rng(len(unit)).normal(size=own.shape)
+    aside -= np.einsum("ij,ij->i", aside, own)[:, None] * own
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    cosine = threshold + (1 - threshold) / 50
+    moved = cosine * own + np.sqrt(1 - cosine ** 2) * aside
+    return moved / np.linalg.norm(moved, axis=1, keepdims=True)
+
+
 def _audited_beam(graph: SmallWorld, unit: np.ndarray, to_unit: np.ndarray, threshold: float) -> int:
-    """The first beam that misses no link of ``AUDIT`` queries compared with the whole shard."""
-    some = unit[np.unique(np.linspace(0, len(unit) - 1, AUDIT).astype(int))]
+    """The first beam that misses no link of the audit's queries compared with the whole shard.
+
+    Vectors of another shard may have no link at all, and those of the same one find themselves, which
+    proves little. So half the queries are nodes moved as far as a link reaches.
+    """
+    some = np.concatenate((unit[np.unique(np.linspace(0, len(unit) - 1, AUDIT).astype(int))], _moved(to_unit, threshold)))
     expected, beam = some @ to_unit.T >= threshold, 32
     while beam <= WIDE:
         found = np.zeros_like(expected)

@@ -44,5 +44,21 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, shard):
     assert len(got) == len(rows) and all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
 
 
+def test_audit_widens_the_beam_of_a_weak_graph_without_links_to_the_queries():
+    class Weak:
+        """Finds what is near only with a beam of 128 or more."""
+
+        def nearest(self, queries, beam):
+            near = queries @ nodes.T
+            ids = np.argsort(-near, axis=1)
+            ids = ids[:, :beam] if beam >= 128 else ids[:, -beam:]
+            return ids, np.take_along_axis(near, ids, 1)
+
+    rng = np.random.default_rng(5)
+    nodes, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 600, 24)))
+    assert (queries @ nodes.T).max() < 0.98
+    assert module._audited_beam(Weak(), queries, nodes, 0.98) == 128
+
+
 def test_empty_table(spark):
     assert embedding_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
