@@ -14,6 +14,7 @@ from marketframe.llm.personal_data import KINDS, with_personal_data
 from marketframe.llm.quality import judge_quality
 from marketframe.llm.sentence_pieces import decode, encode
 from marketframe.llm.text_scores import score_texts
+from marketframe.llm.url_filters import judge_urls
 from marketframe.session import work_path
 
 
@@ -84,3 +85,15 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all embeddings with equal labels, at a cosine of 0.98."""
     return embedding_duplicates(_table(spark, root, "embeddings"))
+
+
+# Hosts with all their subdomains, and the paths that start so.
+PAGE_RULES = """
+    SELECT * FROM VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+                         ('net', '/es/', 'block'), ('net', '/fr/', 'block') AS rules(host, path, verdict)"""
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, and the rule that says so."""
+    return judge_urls(_table(spark, root, "pages").select("page_id", "url"), spark.sql(PAGE_RULES)) \
+        .select("page_id", "host", "path", "rule", "verdict")
