@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketframe import SERIES_KEY
 from marketframe.functions.symbols import canonical_symbol, market_or_spot
+from marketframe.functions.time import DAY_MS, HOUR_MS, epoch_ms
 from marketframe.operators.features import FEATURE_SCHEMA_VERSION
 
 RUN_RANGE = ["processor", "market", "symbol", "timeframe", "range_start", "range_end"]
@@ -48,45 +50,44 @@ def request_chunks(requests: DataFrame) -> DataFrame:
         F.least(F.date_add("start_date", F.col("_off") + F.col("chunk_days")), F.col("end_date")).alias("chunk_end"))
 
 
+def _day_ms(day) -> Column:
+    """The instant at which a UTC day starts, in epoch milliseconds, whatever the session's time zone."""
+    return F.unix_date(F.col(day) if isinstance(day, str) else day).cast("bigint") * DAY_MS
+
+
 def pending_ranges(requests: DataFrame, markers: DataFrame, version: str = FEATURE_SCHEMA_VERSION) -> DataFrame:
     """Request chunks with no marker of the same processor, series, exact
     range and schema version (a marker without a version does not count)."""
-    chunks = request_chunks(requests)
+    chunks = request_chunks(requests).withColumns({"_from": _day_ms("chunk_start"), "_to": _day_ms("chunk_end")})
     done = (_canonical(markers).where(F.col("schema_version") == version)
-            .select("processor", "market", "symbol", "timeframe",
-                    F.to_date("range_start").alias("chunk_start"), F.to_date("range_end").alias("chunk_end"),
-                    F.col("range_start"), F.col("range_end")))
-    done = done.where((F.col("range_start") == F.to_timestamp(F.col("chunk_start")))
-                      & (F.col("range_end") == F.to_timestamp(F.col("chunk_end")))).drop("range_start", "range_end")
-    keys = ["processor", "market", "symbol", "timeframe", "chunk_start", "chunk_end"]
-    return chunks.join(done.distinct(), keys, "left_anti").select(
-        "request_id", "market", "symbol", "timeframe", "chunk_start", "chunk_end")
+            .select("processor", *SERIES_KEY, epoch_ms("range_start").alias("_from"), epoch_ms("range_end").alias("_to")))
+    return chunks.join(done.distinct(), ["processor", *SERIES_KEY, "_from", "_to"], "left_anti").select(
+        "request_id", *SERIES_KEY, "chunk_start", "chunk_end")
+
+
+def covered_days(markers: DataFrame) -> DataFrame:
+    """Markers once per UTC day that lies wholly in their range, as ``day``."""
+    first = F.ceil(epoch_ms("range_start") / DAY_MS).cast("int")
+    last = (F.floor(epoch_ms("range_end") / DAY_MS) - 1).cast("int")
+    return markers.where(last >= first).withColumn("day", F.explode(F.sequence(F.date_from_unix_date(first), F.date_from_unix_date(last))))
 
 
 def coverage_report(requests: DataFrame, markers: DataFrame, as_of: str) -> DataFrame:
     """Per series, finished UTC day and feed: complete when a marker of the
     feed's processor and version spans the day; else missing, or, for
     trades, unrecoverable once ``as_of`` is more than 47 h past the day."""
-    asof = F.to_timestamp(F.lit(as_of))
+    asof = F.unix_millis(F.to_timestamp(F.lit(as_of)))
     r = _canonical(requests)
     days = r.where(F.datediff("end_date", "start_date") > 0).select(
-        "market", "symbol", "timeframe", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("day"))
-    days = days.where(F.to_timestamp(F.date_add("day", 1)) <= asof).distinct()
-    feeds = F.array(*[F.struct(F.lit(n).alias("feed"), F.lit(p).alias("processor"), F.lit(v).alias("version"),
+        *SERIES_KEY, F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("day"))
+    days = days.where(_day_ms("day") + DAY_MS <= asof).distinct()
+    feeds = F.array(*[F.struct(F.lit(n).alias("feed"), F.lit(p).alias("processor"), F.lit(v).alias("schema_version"),
                                F.lit(u).alias("usdm_only")) for n, p, v, u in FEEDS])
     grid = days.withColumn("_f", F.explode(feeds)).select("*", "_f.*").drop("_f")
     grid = grid.where(~F.col("usdm_only") | (F.col("market") == "usdm"))
-    m = _canonical(markers).select(F.col("processor").alias("_p"), F.col("schema_version").alias("_v"),
-                                   "market", "symbol", "timeframe", "range_start", "range_end")
-    day_start = F.to_timestamp(F.col("day"))
-    day_end = F.to_timestamp(F.date_add("day", 1))
-    covered = (grid.join(m, ["market", "symbol", "timeframe"])
-               .where((F.col("_p") == F.col("processor")) & (F.col("_v") == F.col("version"))
-                      & (F.col("range_start") <= day_start) & (F.col("range_end") >= day_end))
-               .select("market", "symbol", "timeframe", "day", "feed").distinct()
-               .withColumn("_covered", F.lit(True)))
-    out = grid.join(covered, ["market", "symbol", "timeframe", "day", "feed"], "left")
-    late = asof > day_end + F.expr(f"INTERVAL {TRADES_RECOVERABLE_HOURS} HOURS")
+    key = [*SERIES_KEY, "day", "processor", "schema_version"]
+    covered = covered_days(_canonical(markers)).select(*key).distinct().withColumn("_covered", F.lit(True))
+    late = asof > _day_ms("day") + DAY_MS + TRADES_RECOVERABLE_HOURS * HOUR_MS
     status = (F.when(F.col("_covered"), F.lit("complete"))
               .when((F.col("feed") == "trades") & late, F.lit("unrecoverable")).otherwise(F.lit("missing")))
-    return out.select("market", "symbol", "timeframe", "day", "feed", status.alias("status"))
+    return grid.join(covered, key, "left").select(*SERIES_KEY, "day", "feed", status.alias("status"))

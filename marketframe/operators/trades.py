@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, timeframe_ms
+from marketframe.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, timeframe_ms, utc_date
 
 TRADE_KEY = ["market", "symbol"]
 TRADE_CONTEXT_VERSION = "aggtrade_1m_v2_from_id"
@@ -108,7 +108,7 @@ def trade_collection_stats(trades: DataFrame, late_after_ms: int = 48 * HOUR_MS)
     """Per symbol and UTC day of the trade time: raw records, distinct
     trades, valid trades, minutes with trades and records landed more than
     48 h after the day ended."""
-    day = F.to_date(instant("timestamp"))
+    day = utc_date("timestamp")
     day_end = (floor_to("timestamp", DAY_MS) + F.lit(DAY_MS))
     late = F.unix_millis("landed_at") > day_end + F.lit(late_after_ms)
     raw = trades.withColumn("day", day).groupBy(*TRADE_KEY, "day").agg(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketframe import SERIES_KEY
 from marketframe.functions.symbols import path_symbol, run_prefix
-from marketframe.functions.time import calendar_columns, timeframe_ms
+from marketframe.functions.time import calendar_columns, timeframe_ms, utc_date
 from marketframe.operators import bars as ops
 from marketframe.operators.blocking import owned, series_window, with_row_margin
+from marketframe.sources.csv import read_bar_files
 from marketframe.sources.tables import read_table
 
 K = list(SERIES_KEY)
@@ -24,6 +25,11 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
     return load_clean_bars(spark, root)
 
 
+def bars_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Clean bars from raw CSV files as collectors land them."""
+    return ops.clean_bars(read_bar_files(spark, path)).drop("datetime_utc")
+
+
 def bar_drop_counts(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars refused per series and reason."""
     return ops.bar_drop_counts(read_table(spark, root, "bars_raw"))
@@ -58,8 +64,8 @@ def series_ids(spark: SparkSession, root: str) -> DataFrame:
         *K,
         path_symbol("symbol").alias("path_symbol"),
         run_prefix("symbol", "market", "timeframe").alias("run_prefix"),
-        F.date_format(F.timestamp_millis("_f"), "yyyyMMdd").alias("first_day"),
-        F.date_format(F.timestamp_millis("_l"), "yyyyMMdd").alias("last_day"),
+        F.date_format(utc_date("_f"), "yyyyMMdd").alias("first_day"),
+        F.date_format(utc_date("_l"), "yyyyMMdd").alias("last_day"),
     )
 
 

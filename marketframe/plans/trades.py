@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.time import utc_date
 from marketframe.operators import trades as ops
 from marketframe.session import work_path
 from marketframe.sources import store
@@ -32,7 +33,7 @@ def trade_context(spark: SparkSession, root: str) -> DataFrame:
     month, verified, with markers carrying the raw trade total."""
     raw = read_table(spark, root, "agg_trades")
     ctx = ops.trade_context(ops.clean_trades(raw)).withColumn(
-        "month", F.date_format("datetime_utc", "yyyy-MM"))
+        "month", F.date_format(utc_date("timestamp"), "yyyy-MM"))
     path = work_path(spark, "trade_context")
     pub = store.publish(ctx, f"{path}/data", ["symbol", "month"], required=["timestamp", "trade_count"],
                         version_col="context_schema_version", version=ops.TRADE_CONTEXT_VERSION)
