@@ -54,6 +54,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("chunk_days", I), ("requested_at", TS)),
 }
 
+# Whole months of bars and signals, for replaying models and accounts.
+RAW_SCHEMAS |= {"replay_bars": RAW_SCHEMAS["bars_raw"], "replay_signals": RAW_SCHEMAS["model_signals"]}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
