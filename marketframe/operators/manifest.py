@@ -91,3 +91,36 @@ def coverage_report(requests: DataFrame, markers: DataFrame, as_of: str) -> Data
     status = (F.when(F.col("_covered"), F.lit("complete"))
               .when((F.col("feed") == "trades") & late, F.lit("unrecoverable")).otherwise(F.lit("missing")))
     return grid.join(covered, key, "left").select(*SERIES_KEY, "day", "feed", status.alias("status"))
+
+
+def _dataset_runs(markers: DataFrame) -> DataFrame:
+    """The newest marker of each range that dataset jobs read, with its ``feed`` and whether its version is ``right``."""
+    feeds = {name: (processor, version) for name, processor, version, _ in FEEDS if name != "trades"}
+    feed, version = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name, (processor, wanted) in feeds.items():
+        feed = F.when(F.col("processor") == processor, name).otherwise(feed)
+        version = F.when(F.col("processor") == processor, wanted).otherwise(version)
+    runs = latest_runs(_canonical(markers)).withColumn("feed", feed).where("feed is not null")
+    return runs.withColumn("right", F.col("schema_version").eqNullSafe(version))
+
+
+def refused_runs(markers: DataFrame) -> DataFrame:
+    """Newest runs that dataset jobs must not read, with the schema version found."""
+    return _dataset_runs(markers).where("not right").select("feed", "run_id", *SERIES_KEY, "range_start", "range_end", "schema_version")
+
+
+def dataset_ranges(markers: DataFrame) -> DataFrame:
+    """The longest unbroken periods per series in which dataset jobs find all they read.
+
+    Spot series need features; futures series need futures context as well. A rerun with another schema version makes
+    its own range unreadable, but not other ranges that cover the same time.
+    """
+    runs = _dataset_runs(markers).where("right and range_end > range_start")
+    steps = runs.select(*SERIES_KEY, "feed", F.inline(F.array(F.struct(F.col("range_start").alias("at"), F.lit(1).alias("step")),
+                                                              F.struct(F.col("range_end").alias("at"), F.lit(-1).alias("step")))))
+    in_time = Window.partitionBy(*SERIES_KEY).orderBy("at")
+    open_runs = lambda feed: F.sum(feed).over(in_time) > 0
+    moments = steps.groupBy(*SERIES_KEY, "at").agg(*(F.sum(F.when(F.col("feed") == f, F.col("step")).otherwise(0)).alias(f) for f in ("features", "futures_context")))
+    moments = moments.withColumn("readable", open_runs("features") & ((F.col("market") != "usdm") | open_runs("futures_context")))
+    changes = moments.withColumn("_before", F.lag("readable", 1, False).over(in_time)).where("readable <> _before")
+    return changes.withColumn("range_end", F.lead("at").over(in_time)).where("readable").select(*SERIES_KEY, F.col("at").alias("range_start"), "range_end")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import manifest as ops
+from marketframe.session import work_path
 from marketframe.sources.tables import read_table
 
 COVERAGE_AS_OF = "2024-02-03T00:00:00Z"
@@ -26,6 +27,13 @@ def coverage_report(spark: SparkSession, root: str, as_of: str = COVERAGE_AS_OF)
                                as_of)
 
 
+def dataset_ranges(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Unbroken periods per series that dataset jobs may read; runs refused for their version are written as ``<path>/refused``."""
+    markers = read_table(spark, root, "run_markers")
+    ops.refused_runs(markers).write.mode("overwrite").json(f"{path or work_path(spark, 'dataset_ranges')}/refused")
+    return ops.dataset_ranges(markers)
+
+
 LATEST_RUNS_SQL = r"""
 SELECT processor, market, symbol, timeframe, range_start, range_end, run_id, schema_version, rows, saved_at FROM (
   SELECT *, row_number() OVER (PARTITION BY processor, market, symbol, timeframe, range_start, range_end

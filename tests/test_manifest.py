@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from marketframe.operators import manifest as ops
 from marketframe.plans import manifest as plans
@@ -57,3 +58,39 @@ def test_coverage_statuses(spark):
     assert out[(dt.date(2024, 2, 1), "trades")] == "missing"
     assert out[(dt.date(2024, 2, 1), "features")] == "missing"
     assert (dt.date(2024, 2, 1), "futures_context") not in out
+
+
+def readable_hours(markers):
+    """Hours of each series that dataset jobs may read, tried one by one."""
+    versions = {"apache_flink_pyflink_batch": "ohlcv_basic_v2_boundary4", "futures_context": "usdm_context_v2_complete_mark"}
+    newest = {}
+    for m in sorted(markers, key=lambda m: (m["saved_at"], m["run_id"])):
+        newest[m["processor"], m["market"], m["symbol"], m["timeframe"], m["range_start"], m["range_end"]] = m["schema_version"]
+    hours = {}
+    for (processor, *series, start, end), version in newest.items():
+        if versions.get(processor, "") == version:
+            while start < end:
+                hours.setdefault((*series, start), set()).add(processor)
+                start += dt.timedelta(hours=1)
+    return {key for key, found in hours.items() if versions.keys() - ({"futures_context"} if key[0] == "spot" else set()) <= found}
+
+
+def test_dataset_ranges_equal_trying_every_hour(spark):
+    chance, day = random.Random(4), lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    rows = []
+    for i in range(120):
+        market, start = chance.choice([("spot", "A/USDT"), ("usdm", "A/USDT:USDT"), ("usdm", "B/USDT:USDT")]), chance.randrange(25)
+        processor, version = chance.choice([("apache_flink_pyflink_batch", "ohlcv_basic_v2_boundary4"), ("futures_context", "usdm_context_v2_complete_mark"), ("legacy_pandas", "v1")])
+        rows.append((f"r{i}", processor, *market, "1m", day(start), day(start + chance.randrange(4)), chance.choice([version] * 5 + ["old", None]), 1, None, None, [], day(40 + i)))
+    markers = spark.createDataFrame(rows, MARKER_COLS)
+    periods, hours = ops.dataset_ranges(markers).collect(), set()
+    for p in periods:
+        key, at = (p["market"], p["symbol"], p["timeframe"]), p["range_start"]
+        assert (*key, at - dt.timedelta(hours=1)) not in hours
+        while at < p["range_end"]:
+            hours.add((*key, at))
+            at += dt.timedelta(hours=1)
+    assert hours == readable_hours(markers.collect()) and len(periods) > 3
+    assert all((*[p[c] for c in ("market", "symbol", "timeframe")], p["range_end"]) not in hours for p in periods)
+    refused = ops.refused_runs(markers).collect()
+    assert refused and all(r["schema_version"] in ("old", None) for r in refused)
