@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import SERIES_KEY
-from marketframe.functions.time import calendar_columns
+from marketframe.functions.time import calendar_columns, instant
+from marketframe.operators import admission, signals
 from marketframe.operators import walk_forward as ops
 from marketframe.operators.bars import clean_bars
 from marketframe.operators.dataset import best_action
@@ -42,3 +43,28 @@ def walk_forward_evaluation(spark: SparkSession, root: str, path: str | None = N
     """
     bars = reuse(clean_bars(read_table(spark, root, "replay_bars")))
     return ops.weekly_scores(write_predictions(bars, f"{path or work_path(spark, 'walk_forward')}/predictions"))
+
+
+def walk_forward_backtest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """What accounts under each valid policy make of predictions by models that were retrained before each week.
+
+    A series' test weeks are one run, over which equity and losing runs carry on. The predictions, the trades and the
+    refusals are written below ``path``; without it, in a new folder below the checkpoint folder.
+    """
+    path = path or work_path(spark, "walk_forward")
+    bars = reuse(clean_bars(read_table(spark, root, "replay_bars")))
+    predictions = write_predictions(bars, f"{path}/predictions")
+    chances = F.array(*(f"prob_{a}" for a in ACTIONS))
+    run = predictions.select(
+        F.lit("walk_forward").alias("model_run"), *K, "timestamp", F.xxhash64(*K, "timestamp").alias("signal_id"), instant("timestamp").alias("scored_at"),
+        F.get(F.array(*map(F.lit, ACTIONS)), "pred_direction_target").alias("pred_action"), F.array_max(chances).alias("pred_confidence"))
+    policies = signals.valid_policies(read_table(spark, root, "risk_policies"))
+    cases = signals.signal_cases(run, labels_wide(barrier_signals(bars)), policies)
+    verdicts = reuse(admission.admit_signals(reuse(cases.drop(*(c for c in cases.columns if "_tp_" in c)))))
+    verdicts.where("reason is null").write.parquet(f"{path}/ledger")
+    admission.refusal_counts(verdicts).write.parquet(f"{path}/refusals")
+    percent = lambda share: F.col(share) * 100
+    return admission.account_summary(verdicts).select(
+        *K, "policy_id", "preset", "signals", F.col("trades").alias("accepted_trades"), F.col("refused").alias("rejected_signals"),
+        percent("won").alias("win_rate_pct"), F.col("mean_r").alias("mean_return_r"), percent("growth").alias("total_return_pct"),
+        percent("deepest_drawdown").alias("max_drawdown_pct"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from marketframe.operators.bars import clean_bars
 from marketframe.operators.boosting import class_chances, fit_trees
+from marketframe.operators.signals import valid_policies
 from marketframe.operators.walk_forward import weekly_predictions
-from marketframe.plans.walk_forward import labelled_bars, walk_forward_evaluation
+from marketframe.plans.walk_forward import labelled_bars, walk_forward_backtest, walk_forward_evaluation
 from marketframe.session import reuse, work_path
 from marketframe.sources.tables import read_table
 from tests.conftest import data_root
@@ -48,6 +49,23 @@ def test_weeks_rows_and_scores(spark):
     assert np.mean([r[3] for r in result.values()]) > np.mean([r[4] for r in result.values()])
 
 
+def test_accounts_follow_from_the_written_predictions(spark):
+    path, root = work_path(spark, "test-walk"), data_root("sf0.001")
+    rows = walk_forward_backtest(spark, root, path).collect()
+    tested = Counter((r["market"], r["symbol"], r["timeframe"]) for r in spark.read.parquet(f"{path}/predictions").collect())
+    policies = valid_policies(read_table(spark, root, "risk_policies")).count()
+    assert len(rows) == len(tested) * policies > 0
+    trades = defaultdict(list)
+    for t in spark.read.parquet(f"{path}/ledger").collect():
+        trades[t["market"], t["symbol"], t["timeframe"], t["policy_id"]].append(t)
+    for r in rows:
+        ledger = sorted(trades[r["market"], r["symbol"], r["timeframe"], r["policy_id"]], key=lambda t: t["entry_timestamp"])
+        assert r["signals"] == tested[r["market"], r["symbol"], r["timeframe"]] == r["accepted_trades"] + r["rejected_signals"]
+        assert len(ledger) == r["accepted_trades"] and all(a["exit_timestamp"] <= b["entry_timestamp"] for a, b in zip(ledger, ledger[1:]))
+        assert r["total_return_pct"] == pytest.approx(100 * (np.prod([1 + t["gain"] for t in ledger]) - 1))
+    assert any(r["accepted_trades"] for r in rows)
+
+
 def test_later_weeks_never_change_predictions(spark):
     rows = reuse(labelled_bars(clean_bars(read_table(spark, data_root("sf0.001"), "replay_bars"))))
     cut = int(dt.datetime(2024, 1, 22, tzinfo=dt.timezone.utc).timestamp() * 1000)
