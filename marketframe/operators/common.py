@@ -31,17 +31,14 @@ def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column], keep: st
     """One row per key: the first (``keep='first'``) or last row in ``order``.
 
     ``row_number() == 1`` lets Spark keep only each key's top row on the map
-    side before the shuffle.
+    side before the shuffle; the last row is the one that none follows.
     """
     if keep not in ("first", "last"):
         raise ValueError("keep is 'first' or 'last'")
-    ordered = list(order) if keep == "first" else [_reverse(c) for c in order]
-    w = Window.partitionBy(*keys).orderBy(*ordered)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def _reverse(c: Column) -> Column:
-    return c.desc() if not str(c).endswith("DESC NULLS LAST") else c.asc()
+    w = Window.partitionBy(*keys).orderBy(*order)
+    if keep == "first":
+        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return df.withColumn("_next", F.lead(F.lit(1)).over(w)).where("_next is null").drop("_next")
 
 
 def merge_batches(*dfs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@ differential check, CSV export, bus messages and store reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ from marketframe.operators.bars import chunk_grid_completeness
 from marketframe.operators.features import (FEATURE_SCHEMA_VERSION, bar_features, bar_features_by_lags,
                                             chunk_boundaries, incremental_features as chunk_features,
                                             reconcile)
+from marketframe.plans.backfill import feature_store
 from marketframe.plans.bars import CLEAN_BARS_SQL, load_clean_bars
 from marketframe.session import work_path
 from marketframe.sources import store
@@ -61,10 +62,13 @@ def publish_features(bars: DataFrame, path: str) -> store.Published:
     return pub
 
 
-def feature_backfill(spark: SparkSession, root: str) -> DataFrame:
+def feature_backfill(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Landed bars to a verified, partitioned feature store; returns the
-    published rows as read back."""
-    pub = publish_features(load_clean_bars(spark, root), work_path(spark, "features"))
+    published rows as read back.
+
+    Run again with the same ``path``, it replaces the rows of the runs it
+    holds bars of and leaves other runs in place."""
+    pub = publish_features(load_clean_bars(spark, root), path or work_path(spark, "features"))
     return pub.data.select(*FEATURE_COLUMNS)
 
 
@@ -104,29 +108,41 @@ def bar_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_series(spark: SparkSession, root: str, symbol: str = "BTCUSDT", market: str = "spot",
                 timeframe: str = "1m", start: str = "2024-01-07T00:00:00Z",
-                end: str = "2024-01-25T00:00:00Z") -> DataFrame:
+                end: str = "2024-01-25T00:00:00Z", store_path: str | None = None) -> DataFrame:
     """One series of the feature store in ``[start, end)``; the symbol
-    matches with or without '/', in any case."""
-    pub = publish_features(load_clean_bars(spark, root), work_path(spark, "features"))
-    return select_series(pub.data, symbol, market, timeframe, start, end).select(
+    matches with or without '/', in any case.
+
+    Reads the store that ``run_backfill`` keeps at ``store_path``. Without
+    one, only this series is built from the landed bars."""
+    if store_path:
+        features = feature_store(spark, store_path).read()
+    else:
+        bars = load_clean_bars(spark, root).where(of_series(symbol, market, timeframe))
+        features = publish_features(bars, work_path(spark, "features")).data
+    return select_series(features, symbol, market, timeframe, start, end).select(
         *K, "timestamp", "close", "ma_5", "return_1m")
 
 
+def of_series(symbol: str, market: str, timeframe: str) -> Column:
+    """Whether a row is of the series; the symbol is compared without '/' and in any case."""
+    want = F.upper(F.regexp_replace(F.lit(symbol), "/", ""))
+    return ((F.col("market") == market) & (F.col("timeframe") == timeframe)
+            & (F.upper(F.regexp_replace("symbol", "/", "")) == want))
+
+
 def select_series(features: DataFrame, symbol: str, market: str, timeframe: str, start: str, end: str) -> DataFrame:
     """Filter a feature store to one series and a half-open time range.
 
-    The market, timeframe and UTC year/month predicates are partition
-    filters and prune directories; the symbol is compared without '/'.
+    The predicates on partition columns, UTC year and month among them where
+    the store has these, prune directories.
     """
     lo = F.unix_millis(F.to_timestamp(F.lit(start)))
     hi = F.unix_millis(F.to_timestamp(F.lit(end)))
-    months = (F.col("year") * 100 + F.col("month")).between(
-        *(F.year(utc_date(t)) * 100 + F.month(utc_date(t)) for t in (lo, hi)))
-    want = F.upper(F.regexp_replace(F.lit(symbol), "/", ""))
-    return features.where(
-        (F.col("market") == market) & (F.col("timeframe") == timeframe) & months
-        & (F.upper(F.regexp_replace("symbol", "/", "")) == want)
-        & (F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    rows = features.where(of_series(symbol, market, timeframe) & (F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
+    if "year" not in features.columns:
+        return rows
+    return rows.where((F.col("year") * 100 + F.col("month")).between(
+        *(F.year(utc_date(t)) * 100 + F.month(utc_date(t)) for t in (lo, hi))))
 
 
 FEATURE_BACKFILL_SQL = r"""

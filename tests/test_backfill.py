@@ -7,6 +7,7 @@ from marketframe.operators.features import bar_features
 from marketframe.operators.manifest import pending_ranges
 from marketframe.plans.backfill import feature_store, run_backfill
 from marketframe.plans.bars import load_clean_bars
+from marketframe.plans.features import read_series
 from marketframe.session import work_path
 from marketframe.sources.store import PublishError
 from marketframe.sources.tables import RAW_SCHEMAS, read_table
@@ -65,6 +66,16 @@ def test_features_of_single_days_equal_whole_history(spark):
     assert all((r["ma_5"], r["return_1m"]) == pytest.approx(whole[r["timestamp"]], abs=1e-9) for r in stored)
 
 
+def test_a_series_is_read_from_the_store(spark):
+    root, path = write_tables(spark, {A: range(60), B: range(60)}, [(A, 1, 3, 1), (B, 1, 4, 3)]), work_path(spark, "test-store")
+    run_backfill(spark, root, path)
+    read = lambda **where: {r["timestamp"]: (r["ma_5"], r["return_1m"]) for r in read_series(
+        spark, root, "ausdt", "spot", "1h", "2024-01-01T20:00:00Z", "2024-01-02T06:00:00Z", **where).collect()}
+    stored, built = read(store_path=path), read()
+    assert stored.keys() == built.keys() and len(built) == 10
+    assert all(stored[t] == pytest.approx(built[t], abs=1e-9) for t in built)
+
+
 def test_readers_see_only_marked_and_newest_rows(spark):
     root, path = write_tables(spark, {A: range(48)}, [(A, 1, 2, 1)]), work_path(spark, "test-store")
     run_backfill(spark, root, path)

@@ -41,3 +41,10 @@ def test_headerless_csv_round_trip(spark):
     write_bars_csv(df, path, header=False)
     back = read_bars_csv(spark, path, header=False).select(*BAR_CSV_COLUMNS)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_dedupe_keeps_the_last_row_of_any_order(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 3), ("a", None), ("a", 2), ("b", 5)], "k string, v int")
+    last = lambda order: {r["k"]: r["v"] for r in dedupe(rows, ["k"], [order], keep="last").collect()}
+    assert last(F.col("v").desc()) == {"a": None, "b": 5} == last(F.asc_nulls_last("v"))
+    assert last(F.desc_nulls_first("v")) == {"a": 1, "b": 5} and last(F.col("v")) == {"a": 3, "b": 5}
