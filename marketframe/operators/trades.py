@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, timeframe_ms, utc_date
+from marketframe.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, instant, utc_date
 
 TRADE_KEY = ["market", "symbol"]
 TRADE_CONTEXT_VERSION = "aggtrade_1m_v2_from_id"
