@@ -7,7 +7,9 @@ the word alone. Words that were never learned are one class of unknown words.
 All n-grams are kept. They are dealt by their context over shards whose number
 grows with the corpus, so each task holds the trie of a bounded part; texts meet the
 tries there, and only what a trie hasn't seen goes on to the shards of shorter n-grams.
-Words and contexts are 64-bit hashes.
+
+Frequent words travel as their rank by frequency, others as 64-bit hashes. Columns are packed
+byte by byte, so that the high bytes of ranks and repeated ids take hardly any room.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +30,10 @@ from marketframe.session import reuse
 FREQUENT = 1_000_000
 SHARD = 3_000_000
 BLOCK = 500_000
-START, END = np.uint64(0x5D7A2C91E4B80F36), np.uint64(0xC3196EF05A8D47B2)
+# Hashes of words have the highest bit set, which ranks never have.
+HASH, START, END = np.uint64(1 << 63), np.uint64(0), np.uint64(0xC3196EF05A8D47B2)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_TYPES = {"docs": np.int64, "context": np.uint64, "word": np.uint64, "label": np.uint32, "before": np.uint64, "times": np.uint32, "score": np.float64}
+_TYPES = {"docs": np.int64, "earlier": np.uint64, "before": np.uint64, "word": np.uint64, "times": np.uint32, "score": np.float64}
 _DEALT = "shard int, learned boolean, " + ", ".join(f"{name} binary" for name in _TYPES)
 _VALUES = "doc_id long, word long, asked long, times long, known long, base double, score double"
 
@@ -45,7 +50,7 @@ def _blocks(batches):
         for doc, text, learn in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()), batch.column(2).to_pylist()):
             ids.append(doc)
             learned.append(learn)
-            found.append(np.append(word_hashes(text.as_py() or b""), END))
+            found.append(np.append(word_hashes(text.as_py() or b"") | HASH, END))
             size += len(found[-1])
             if size > BLOCK:
                 yield block()
@@ -71,17 +76,47 @@ def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[order], times[order]
 
 
+class Words:
+    """Ranks of frequent words, from 1 on, and their counts by rank."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        order = np.argsort(words)
+        self.words, self.ranks, self.counts = words[order], (order + 1).astype(np.uint64), np.append(0, counts)
+
+    def coded(self, words: np.ndarray) -> np.ndarray:
+        """The rank of each frequent word; other words stay hashes."""
+        if not len(self.words):
+            return words
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.ranks[at], words)
+
+    def count(self, coded: np.ndarray) -> np.ndarray:
+        """Counts of frequent words; 0 for others."""
+        return self.counts[np.where(coded < HASH, coded, 0).astype(np.int64)]
+
+
+def _pack(values: np.ndarray, kind: type) -> bytes:
+    """All first bytes of the values, then all second ones and so on, compressed."""
+    data = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize)
+    return zstandard.compress(data.T.tobytes(), 1) if len(data) else b""
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data) if data else b"", np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def _rows(rows: list[dict]) -> pa.RecordBatch:
     """Rows of packed columns; missing ones are empty."""
     return pa.RecordBatch.from_arrays(
         [pa.array([r["shard"] for r in rows], pa.int32()), pa.array([r["learned"] for r in rows], pa.bool_()),
-         *(pa.array([r[name].astype(kind, copy=False).tobytes() if name in r else b"" for r in rows], pa.binary()) for name, kind in _TYPES.items())],
+         *(pa.array([_pack(r[name], kind) if name in r else b"" for r in rows], pa.binary()) for name, kind in _TYPES.items())],
         ["shard", "learned", *_TYPES])
 
 
 def _deal(shards: int, learned: bool, by: np.ndarray, **columns: np.ndarray) -> list[dict]:
     """A row for each shard, with the entries whose context ``by`` belongs there."""
-    shard = (by % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.uint32)
+    shard = (mix(by) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.uint32)
     order = np.argsort(shard, kind="stable")
     found, at = np.unique(shard[order], return_index=True)
     parts = {name: np.split(column[order], at[1:]) for name, column in columns.items()}
@@ -94,36 +129,41 @@ def _word_counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def _triples(shards: int):
-    """Every word after two others: learned ones to be counted and scored, the others with what shorter n-grams need."""
+def _context(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return mix(earlier * _FACTOR + before)
+
+
+def _triples(shards: int, frequent: Broadcast):
+    """Every word after two others, in texts that are learned and in the others."""
     def deal(batches):
         for ids, learned, first, words in _blocks(batches):
+            words = frequent.value.coded(words)
             one = _before(words, first)
-            context = mix(_before(one, first) * _FACTOR + one)
-            at, times = _distinct(ids, learned.astype(np.uint64), context, words)
+            two = _before(one, first)
+            at, times = _distinct(ids, learned.astype(np.uint64), two, one, words)
             for own in (True, False):
-                k = at[learned[at] == own]
+                mine = learned[at] == own
+                k = at[mine]
                 if len(k):
-                    more = {} if own else {"word": words[k], "before": one[k]}
-                    yield _rows(_deal(shards, own, context[k], docs=ids[k], context=context[k], label=words[k].astype(np.uint32),
-                                      times=times[learned[at] == own], **more))
+                    yield _rows(_deal(shards, own, _context(two[k], one[k]), docs=ids[k], earlier=two[k], before=one[k], word=words[k], times=times[mine]))
     return deal
 
 
-def _pairs(shards: int):
+def _pairs(shards: int, frequent: Broadcast):
     """Counts of every learned word after one other."""
     def deal(batches):
         for _, _, first, words in _blocks(batches):
+            words = frequent.value.coded(words)
             one = _before(words, first)
             at, times = _distinct(one, words)
             order = np.argsort(one[at])  # equal contexts side by side pack well
             at, times = at[order], times[order]
-            yield _rows(_deal(shards, True, one[at], context=one[at], word=words[at], times=times))
+            yield _rows(_deal(shards, True, one[at], before=one[at], word=words[at], times=times))
     return deal
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), _TYPES[name])
+    return np.concatenate([np.zeros(0, _TYPES[name]), *(_unpack(x, _TYPES[name]) for x in table.column(name).to_pylist())])
 
 
 def _sums(docs: np.ndarray, values: np.ndarray) -> dict:
@@ -136,21 +176,21 @@ def _score_triples(shards: int):
         mask = table.column("learned")
         own, other = table.filter(mask), table.filter(pa.compute.invert(mask))
         times = _column(own, "times")
-        trie = Trie(_column(own, "context"), _column(own, "label"), times)
+        trie = Trie(_context(_column(own, "earlier"), _column(own, "before")), _column(own, "word"), times)
         docs, word, one, again = (_column(other, name) for name in ("docs", "word", "before", "times"))
-        seen, value = trie.score(_column(other, "context"), _column(other, "label"))
+        seen, value = trie.score(_context(_column(other, "earlier"), one), word)
         left = ~seen
         sums = _sums(np.concatenate((_column(own, "docs"), docs)), np.concatenate((trie.log_p[trie.at] * times, value * again)))
-        return pa.Table.from_batches([_rows([sums, *_deal(shards, False, one[left], docs=docs[left], context=one[left], word=word[left], times=again[left])])])
+        return pa.Table.from_batches([_rows([sums, *_deal(shards, False, one[left], docs=docs[left], before=one[left], word=word[left], times=again[left])])])
     return score
 
 
 def _score_pairs(table: pa.Table) -> pa.Table:
     mask = table.column("learned")
     own, other = table.filter(mask), table.filter(pa.compute.invert(mask))
-    trie = Trie(*(_column(own, name) for name in ("context", "word", "times")))
+    trie = Trie(*(_column(own, name) for name in ("before", "word", "times")))
     docs, word, times = (_column(other, name) for name in ("docs", "word", "times"))
-    seen, value = trie.score(_column(other, "context"), word)
+    seen, value = trie.score(_column(other, "before"), word)
     left = {"shard": -1, "learned": False, "docs": docs[~seen], "word": word[~seen], "times": times[~seen]}
     return pa.Table.from_batches([_rows([_sums(docs, value * times), left])])
 
@@ -180,46 +220,37 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     unknown = (size["once"] + 1) / (n + 2)
     shards = n // SHARD + 1
     limit = max(n / FREQUENT, 1)
-    rows = vocabulary.where(F.col("n") >= limit).orderBy("word").toPandas()
-    frequent = docs.sparkSession.sparkContext.broadcast((rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)))
-
-    def count(word: np.ndarray) -> np.ndarray:
-        """Counts of frequent words; 0 for others."""
-        words, counts = frequent.value
-        if not len(words):
-            return np.zeros(len(word), np.int64)
-        at = np.minimum(np.searchsorted(words, word), len(words) - 1)
-        return np.where(words[at] == word, counts[at], 0)
+    rows = vocabulary.where(F.col("n") >= limit).orderBy(F.desc("n"), "word").toPandas()
+    frequent = docs.sparkSession.sparkContext.broadcast(Words(rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
 
     def alone(batches):
         """A row with the sums over a text's frequent words, and one for each of its other words."""
         for ids, _, _, words in _blocks(batches):
             at, times = _distinct(ids, words)
-            ids, word = ids[at], words[at].view(np.int64)
-            seen = count(word)
+            ids, word = ids[at], frequent.value.coded(words[at])
+            seen = frequent.value.count(word)
             near = seen > 0
             doc, of = np.unique(ids, return_inverse=True)
             total = lambda x: np.bincount(of[near], weights=x[near], minlength=len(doc))
             asked = total(times).astype(np.int64)
             yield _values(doc, asked=asked, known=asked, base=total(times * np.log10((seen + 1) / (n + v + 1))))
-            yield _values(ids[~near], word=word[~near], asked=times[~near])
+            yield _values(ids[~near], word=word[~near].view(np.int64), asked=times[~near])
 
     def flat(batches):
         """Sums of texts, and words left to be scored alone unless they are frequent."""
         for batch in batches:
             for row in batch.select(["docs", "word", "times", "score"]).to_pylist():
-                doc, word, times, score = (np.frombuffer(row[k], _TYPES[k]) for k in ("docs", "word", "times", "score"))
+                doc, word, times, score = (_unpack(row[k], _TYPES[k]) for k in ("docs", "word", "times", "score"))
                 if not len(word):
                     yield _values(doc, score=score)
                     continue
-                word = word.view(np.int64)
-                seen = count(word)
+                seen = frequent.value.count(word)
                 near = seen > 0
                 yield _values(doc[near], score=times[near] * np.log10((1 - unknown) * seen[near] / max(n, 1)))
-                yield _values(doc[~near], word=word[~near], times=times[~near])
+                yield _values(doc[~near], word=word[~near].view(np.int64), times=times[~near])
 
-    triples = reuse(texts.mapInArrow(_triples(shards), _DEALT).groupBy("shard").applyInArrow(_score_triples(shards), _DEALT))
-    pairs = learned.mapInArrow(_pairs(shards), _DEALT).union(triples.where("shard >= 0")).groupBy("shard").applyInArrow(_score_pairs, _DEALT)
+    triples = reuse(texts.mapInArrow(_triples(shards, frequent), _DEALT).groupBy("shard").applyInArrow(_score_triples(shards), _DEALT))
+    pairs = learned.mapInArrow(_pairs(shards, frequent), _DEALT).union(triples.where("shard >= 0")).groupBy("shard").applyInArrow(_score_pairs, _DEALT)
     parts = reuse(texts.mapInArrow(alone, _VALUES).union(triples.where("shard < 0").union(pairs).mapInArrow(flat, _VALUES))
                   .groupBy("doc_id", "word").agg(*(F.sum(c).alias(c) for c in ("asked", "times", "known", "base", "score"))))
     found = F.col("n").isNotNull()
