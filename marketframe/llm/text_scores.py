@@ -27,7 +27,7 @@ from marketframe.llm.ngram_trie import Trie
 from marketframe.llm.words import mix, word_hashes
 from marketframe.session import reuse
 
-FREQUENT = 1_000_000
+FREQUENT = 2_000_000  # ranked words at most
 SHARD = 3_000_000
 BLOCK = 500_000
 # Hashes of words have the highest bit set, which ranks never have.
@@ -219,7 +219,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     n, v = size["n"], size["v"]
     unknown = (size["once"] + 1) / (n + 2)
     shards = n // SHARD + 1
-    limit = max(n / FREQUENT, 1)
+    # Words are ranked down to the lowest power of two, as a count, that leaves at most FREQUENT of them.
+    levels = vocabulary.groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect()
+    limit = min((1 << row["bits"] - 1 for row, many in zip(levels, np.cumsum([row["count"] for row in levels])) if many <= FREQUENT), default=n + 1)
     rows = vocabulary.where(F.col("n") >= limit).orderBy(F.desc("n"), "word").toPandas()
     frequent = docs.sparkSession.sparkContext.broadcast(Words(rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
 
