@@ -27,7 +27,7 @@ from marketframe.llm.ngram_trie import Trie
 from marketframe.llm.words import mix, word_hashes
 from marketframe.session import reuse
 
-FREQUENT = 2_000_000  # ranked words at most
+FREQUENT = 500_000  # ranked words at most
 SHARD = 3_000_000
 BLOCK = 500_000
 # Hashes of words have the highest bit set, which ranks never have.
@@ -81,7 +81,7 @@ class Words:
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
-        self.words, self.ranks, self.counts = words[order], (order + 1).astype(np.uint64), np.append(0, counts)
+        self.words, self.ranks, self.counts = words[order], (order + 1).astype(np.uint32), np.append(0, counts)
 
     def coded(self, words: np.ndarray) -> np.ndarray:
         """The rank of each frequent word; other words stay hashes."""
@@ -222,7 +222,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     # Words are ranked down to the lowest power of two, as a count, that leaves at most FREQUENT of them.
     levels = vocabulary.groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect()
     limit = min((1 << row["bits"] - 1 for row, many in zip(levels, np.cumsum([row["count"] for row in levels])) if many <= FREQUENT), default=n + 1)
-    rows = vocabulary.where(F.col("n") >= limit).orderBy(F.desc("n"), "word").toPandas()
+    rows = vocabulary.where(F.col("n") >= limit).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent = docs.sparkSession.sparkContext.broadcast(Words(rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
 
     def alone(batches):
