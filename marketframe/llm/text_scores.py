@@ -129,8 +129,13 @@ def _word_counts(batches):
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    """Ranks, and 40 bits of each hash: enough to tell the rare words of one context apart."""
+    return np.where(words < HASH, words, HASH | words & np.uint64((1 << 40) - 1))
+
+
 def _context(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return mix(earlier * _FACTOR + before)
+    return mix(_short(earlier) * _FACTOR + _short(before))
 
 
 def _triples(shards: int, frequent: Broadcast):
@@ -142,10 +147,12 @@ def _triples(shards: int, frequent: Broadcast):
             two = _before(one, first)
             at, times = _distinct(ids, learned.astype(np.uint64), two, one, words)
             for own in (True, False):
-                mine = learned[at] == own
-                k = at[mine]
+                k, n = at[learned[at] == own], times[learned[at] == own]
+                order = np.argsort(mix(two[k]) >> np.uint64(40) | one[k] << np.uint64(24))  # equal contexts side by side pack well
+                k, n = k[order], n[order]
                 if len(k):
-                    yield _rows(_deal(shards, own, _context(two[k], one[k]), docs=ids[k], earlier=two[k], before=one[k], word=words[k], times=times[mine]))
+                    short = _short if own else lambda x: x  # other texts may need the whole hashes for shorter n-grams
+                    yield _rows(_deal(shards, own, _context(two[k], one[k]), docs=ids[k], earlier=_short(two[k]), before=short(one[k]), word=short(words[k]), times=n))
     return deal
 
 
@@ -156,7 +163,7 @@ def _pairs(shards: int, frequent: Broadcast):
             words = frequent.value.coded(words)
             one = _before(words, first)
             at, times = _distinct(one, words)
-            order = np.argsort(one[at])  # equal contexts side by side pack well
+            order = np.lexsort((words[at], one[at]))
             at, times = at[order], times[order]
             yield _rows(_deal(shards, True, one[at], before=one[at], word=words[at], times=times))
     return deal
@@ -178,7 +185,7 @@ def _score_triples(shards: int):
         times = _column(own, "times")
         trie = Trie(_context(_column(own, "earlier"), _column(own, "before")), _column(own, "word"), times)
         docs, word, one, again = (_column(other, name) for name in ("docs", "word", "before", "times"))
-        seen, value = trie.score(_context(_column(other, "earlier"), one), word)
+        seen, value = trie.score(_context(_column(other, "earlier"), one), _short(word))
         left = ~seen
         sums = _sums(np.concatenate((_column(own, "docs"), docs)), np.concatenate((trie.log_p[trie.at] * times, value * again)))
         return pa.Table.from_batches([_rows([sums, *_deal(shards, False, one[left], docs=docs[left], before=one[left], word=word[left], times=again[left])])])
@@ -219,9 +226,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     n, v = size["n"], size["v"]
     unknown = (size["once"] + 1) / (n + 2)
     shards = n // SHARD + 1
-    # Words are ranked down to the lowest power of two, as a count, that leaves at most FREQUENT of them.
-    levels = vocabulary.groupBy(F.length(F.bin("n")).alias("bits")).count().orderBy(F.desc("bits")).collect()
-    limit = min((1 << row["bits"] - 1 for row, many in zip(levels, np.cumsum([row["count"] for row in levels])) if many <= FREQUENT), default=n + 1)
+    # Words are ranked down to the lowest count that leaves at most FREQUENT of them; counts from 4096 on only in powers of two.
+    level = F.when(F.col("n") < 4096, F.col("n")).otherwise(F.expr("shiftleft(1L, length(bin(n)) - 1)"))
+    levels = vocabulary.groupBy(level.alias("least")).count().orderBy(F.desc("least")).collect()
+    limit = min((row["least"] for row, many in zip(levels, np.cumsum([row["count"] for row in levels])) if many <= FREQUENT), default=n + 1)
     rows = vocabulary.where(F.col("n") >= limit).toPandas().sort_values(["n", "word"], ascending=[False, True])
     frequent = docs.sparkSession.sparkContext.broadcast(Words(rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
 
@@ -253,13 +261,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     triples = reuse(texts.mapInArrow(_triples(shards, frequent), _DEALT).groupBy("shard").applyInArrow(_score_triples(shards), _DEALT))
     pairs = learned.mapInArrow(_pairs(shards, frequent), _DEALT).union(triples.where("shard >= 0")).groupBy("shard").applyInArrow(_score_pairs, _DEALT)
-    parts = reuse(texts.mapInArrow(alone, _VALUES).union(triples.where("shard < 0").union(pairs).mapInArrow(flat, _VALUES))
-                  .groupBy("doc_id", "word").agg(*(F.sum(c).alias(c) for c in ("asked", "times", "known", "base", "score"))))
-    found = F.col("n").isNotNull()
-    rare = parts.where("word is not null").join(vocabulary.where(F.col("n") < limit), "word", "left").select(
-        "doc_id", "asked", F.when(found, F.col("asked")).otherwise(0).alias("known"),
-        (F.col("asked") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n + v + 1)))).alias("base"),
-        (F.col("times") * F.when(found, F.log10(F.col("n") * ((1 - unknown) / max(n, 1)))).otherwise(math.log10(unknown))).alias("score"))
-    return (parts.where("word is null").select("doc_id", "asked", "known", "base", "score").union(rare).groupBy("doc_id").agg(
+    parts = texts.mapInArrow(alone, _VALUES).union(triples.where("shard < 0").union(pairs).mapInArrow(flat, _VALUES))
+    # Sums have no word; a hash of their text, which is never that of a word, spreads them.
+    parts = parts.withColumn("word", F.coalesce("word", F.expr("xxhash64(doc_id) & 9223372036854775807")))
+    rare, found = F.col("word") < 0, F.col("n").isNotNull()
+    return parts.join(vocabulary.where(F.col("n") < limit), "word", "left").select(
+        "doc_id", "asked", F.when(rare, F.when(found, F.col("asked")).otherwise(0)).otherwise(F.col("known")).alias("known"),
+        F.when(rare, F.col("asked") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(n + v + 1)))).otherwise(F.col("base")).alias("base"),
+        F.when(rare, F.col("times") * F.when(found, F.log10(F.col("n") * ((1 - unknown) / max(n, 1)))).otherwise(math.log10(unknown)))
+        .otherwise(F.col("score")).alias("score")).groupBy("doc_id").agg(
         F.sum("asked").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score")))
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
