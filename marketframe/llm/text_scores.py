@@ -28,7 +28,7 @@ from marketframe.llm.words import mix, word_hashes
 from marketframe.session import reuse
 
 FREQUENT = 500_000  # ranked words at most
-SHARD = 3_000_000
+SHARD = 2_000_000
 BLOCK = 500_000
 # Hashes of words have the highest bit set, which ranks never have.
 HASH, START, END = np.uint64(1 << 63), np.uint64(0), np.uint64(0xC3196EF05A8D47B2)
@@ -38,7 +38,7 @@ _DEALT = "shard int, learned boolean, " + ", ".join(f"{name} binary" for name in
 _VALUES = "doc_id long, word long, asked long, times long, known long, base double, score double"
 
 
-def _blocks(batches):
+def _blocks(batches, limit: int = BLOCK):
     """Texts as ``(ids, learned, first, words)``: the hashed words of many texts with end marks, and where each text begins."""
     ids, learned, found, size = [], [], [], 0
 
@@ -52,7 +52,7 @@ def _blocks(batches):
             learned.append(learn)
             found.append(np.append(word_hashes(text.as_py() or b"") | HASH, END))
             size += len(found[-1])
-            if size > BLOCK:
+            if size > limit:
                 yield block()
                 ids, learned, found, size = [], [], [], 0
     if ids:
@@ -138,6 +138,11 @@ def _context(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
     return mix(_short(earlier) * _FACTOR + _short(before))
 
 
+def _label(words: np.ndarray) -> np.ndarray:
+    """32 bits that tell the words after one pair of words apart."""
+    return mix(words).astype(np.uint32)
+
+
 def _triples(shards: int, frequent: Broadcast):
     """Every word after two others, in texts that are learned and in the others."""
     def deal(batches):
@@ -159,13 +164,13 @@ def _triples(shards: int, frequent: Broadcast):
 def _pairs(shards: int, frequent: Broadcast):
     """Counts of every learned word after one other."""
     def deal(batches):
-        for _, _, first, words in _blocks(batches):
+        for _, _, first, words in _blocks(batches, 4 * BLOCK):
             words = frequent.value.coded(words)
             one = _before(words, first)
             at, times = _distinct(one, words)
             order = np.lexsort((words[at], one[at]))
             at, times = at[order], times[order]
-            yield _rows(_deal(shards, True, one[at], before=one[at], word=words[at], times=times))
+            yield _rows(_deal(shards, True, one[at], before=one[at], word=_short(words[at]), times=times))
     return deal
 
 
@@ -183,9 +188,9 @@ def _score_triples(shards: int):
         mask = table.column("learned")
         own, other = table.filter(mask), table.filter(pa.compute.invert(mask))
         times = _column(own, "times")
-        trie = Trie(_context(_column(own, "earlier"), _column(own, "before")), _column(own, "word"), times)
+        trie = Trie(_context(_column(own, "earlier"), _column(own, "before")), _label(_column(own, "word")), times)
         docs, word, one, again = (_column(other, name) for name in ("docs", "word", "before", "times"))
-        seen, value = trie.score(_context(_column(other, "earlier"), one), _short(word))
+        seen, value = trie.score(_context(_column(other, "earlier"), one), _label(_short(word)))
         left = ~seen
         sums = _sums(np.concatenate((_column(own, "docs"), docs)), np.concatenate((trie.log_p[trie.at] * times, value * again)))
         return pa.Table.from_batches([_rows([sums, *_deal(shards, False, one[left], docs=docs[left], before=one[left], word=word[left], times=again[left])])])
@@ -197,7 +202,7 @@ def _score_pairs(table: pa.Table) -> pa.Table:
     own, other = table.filter(mask), table.filter(pa.compute.invert(mask))
     trie = Trie(*(_column(own, name) for name in ("before", "word", "times")))
     docs, word, times = (_column(other, name) for name in ("docs", "word", "times"))
-    seen, value = trie.score(_column(other, "before"), word)
+    seen, value = trie.score(_column(other, "before"), _short(word))
     left = {"shard": -1, "learned": False, "docs": docs[~seen], "word": word[~seen], "times": times[~seen]}
     return pa.Table.from_batches([_rows([_sums(docs, value * times), left])])
 
