@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
 CACHED_WORDS = 400_000
+NEW_WORDS = 20_000  # encoded together at most
+TEXTS = 200
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
@@ -170,8 +172,9 @@ class Encoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = list({w for ws in words for w in ws if w not in self.known})
-        if new:
-            self.known.update(zip(new, self.pieces.encode_words(new)))
+        for at in range(0, len(new), NEW_WORDS):
+            some = new[at:at + NEW_WORDS]
+            self.known.update(zip(some, self.pieces.encode_words(some)))
         return [b"".join([self.begin, *map(self.known.__getitem__, ws), self.end]) for ws in words]
 
 
@@ -199,8 +202,8 @@ def encode(docs: DataFrame, text_col: str = "text", out_col: str = "token_ids",
         if not state:
             state.append(Encoder(pieces.value))
         out = []
-        for at in range(0, len(texts), 1000):
-            out += state[0](texts.slice(at, 1000).to_pylist())
+        for at in range(0, len(texts), TEXTS):
+            out += state[0](texts.slice(at, TEXTS).to_pylist())
         return pa.array(out, pa.binary())
 
     return docs.withColumn(out_col, ids(F.col(text_col).cast("string")))
@@ -212,6 +215,6 @@ def decode(tokens: DataFrame, ids_col: str = "token_ids", out_col: str = "decode
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else decode_ids(pieces.value, x) for x in ids.to_pylist()], pa.string())
+        return pa.array([decode_ids(pieces.value, x.as_py()) if x.is_valid else None for x in ids], pa.string())
 
     return tokens.withColumn(out_col, texts(F.col(ids_col)))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import sentencepiece
 
-from marketframe.llm.sentence_pieces import decode, default_model, encode
+from marketframe.llm.sentence_pieces import Encoder, Pieces, decode, default_model, encode
 
 # Made up for the test: spaces in every place, scripts and symbols without pieces, marks as plain text.
 ODD = [None, "", " ", "   ", "a", " a  b ", "a\nb\t c\r\n", "\x00x", "▁▁a ▁", "<s>hi</s><unk><0x41>", "naïve café – “quotes”", "日本語 テスト",
@@ -39,3 +39,14 @@ def test_bytes_that_are_no_character_decode_like_the_library(spark):
 
 def test_empty_table(spark):
     assert decode(encode(spark.createDataFrame([], "text string"))).collect() == []
+
+
+def test_many_new_words_are_encoded_in_bounded_blocks(monkeypatch):
+    """Made-up words, more than are encoded together."""
+    pieces, sizes = Pieces(default_model()), []
+    encode_words = pieces.encode_words
+    monkeypatch.setattr(pieces, "encode_words", lambda words: sizes.append(len(words)) or encode_words(words))
+    text = " ".join(f"word{i}" for i in range(50_000))
+    library = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    assert np.frombuffer(Encoder(pieces)([text])[0], "<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+    assert sum(sizes) == 50_000 and max(sizes) <= 20_000
