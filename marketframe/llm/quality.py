@@ -25,7 +25,7 @@ from marketframe.session import reuse
 WORDS = 1 << 22
 FREQUENT = 1 << 20  # pairs that every task holds, at most
 SHARD = 1 << 24  # learned words per shard, beyond the first shards
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 PARTS = 16
 _COUNTS = "shard int, pairs binary, times binary"
 
@@ -162,7 +162,7 @@ def _label(pairs: np.ndarray) -> np.ndarray:
 def train(trusted: DataFrame) -> tuple[DataFrame, int, WordPairs]:
     """Counts of all pairs in the column ``text`` by shard, the number of shards, and what every task has to hold."""
     words = trusted.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"] // 6
-    shards = 6 + words // SHARD
+    shards = 12 + words // SHARD
     counts = reuse(trusted.mapInArrow(_count(shards), _COUNTS).groupBy("shard").applyInArrow(_merge, _COUNTS))
     sums = {(r["name"], r["part"]): _unpack(r["sums"], np.int64).astype(np.float32 if r["name"] < 5 else np.int64) for r in
             counts.mapInArrow(_figures, "name int, part int, sums binary").groupBy("name", "part").applyInArrow(_added, "name int, part int, sums binary").collect()}

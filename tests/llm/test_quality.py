@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import keep_good_text
 from marketframe.llm import quality
 from marketframe.llm.quality import judge_quality
 
@@ -80,3 +81,13 @@ def test_bits_equal_those_of_plain_counts(spark, monkeypatch, frequent):
     assert len(rows) == len(texts)
     for r in rows:
         assert r["bits"] == pytest.approx(_plain_bits(learned, texts[r["doc"]["id"]]), rel=1e-4)
+
+
+def test_corpus_keeps_words_like_those_of_trusted_texts(spark, tmp_path):
+    """Made-up texts in capitals, and one with letters at random in words of the same length."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(rng.choices(WORDS, k=60)).upper(), "en") for i in range(100)]
+    rows.append((100, " ".join("".join(rng.choices("QXZJKVWPBYG", k=len(w))) for w in WORDS * 3), "en"))
+    spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r["doc_id"] for r in keep_good_text(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), str(tmp_path)).collect()}
+    assert len(kept) >= 90 and 100 not in kept
