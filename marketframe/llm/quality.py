@@ -11,6 +11,8 @@ their counts with others.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -114,6 +116,13 @@ def _added(table: pa.Table) -> pa.Table:
     return table.slice(0, 1).set_column(2, "sums", [[_pack(sum(_unpack(x.as_py(), np.uint32).astype(np.int64) for x in table["sums"]))]])
 
 
+def _behind(batches):
+    """How many words were seen behind 0, 1, 2, 3, 4 and more others."""
+    for batch in batches:
+        for sums in batch.column("sums"):
+            yield pa.RecordBatch.from_pydict({"few": [np.bincount(np.minimum(_unpack(sums.as_py(), np.int64), 5), minlength=6)]})
+
+
 def _discounts(seen: np.ndarray) -> np.ndarray:
     """What is taken from counts of 0, 1, 2 and more, from how many there are of each count."""
     n = np.maximum(np.append(seen, np.zeros(5))[:5], 1)
@@ -122,28 +131,59 @@ def _discounts(seen: np.ndarray) -> np.ndarray:
 
 
 class WordPairs:
-    """Log2 probabilities of words, what each word leaves to words not seen after it, and gains of the frequent pairs."""
-
-    def __init__(self, total: np.ndarray, once: np.ndarray, twice: np.ndarray, more: np.ndarray, behind: np.ndarray, seen: np.ndarray):
-        self.discounts = _discounts(seen)
-        d = self.discounts.astype(np.float32)
-        taken = once * d[1] + twice * d[2] + more * d[3]
-        few = np.minimum(behind, 5).astype(np.uint8)
-        less = _discounts(np.bincount(few)).astype(np.float32)[np.minimum(few, 3)]
-        kinds = behind.sum(dtype=np.float64)
-        self.alone = np.log2((behind - less + np.float32(less.mean(dtype=np.float64))) / np.float32(kinds)) if kinds else np.full(WORDS, -np.log2(WORDS), np.float32)
-        self.taken = np.log2(np.where(total > 0, taken, np.float32(1)))
-        self.rest = self.taken - np.log2(np.maximum(total, np.float32(1)))
-        self.pairs, self.gained = np.zeros(0, np.int64), np.zeros(0, np.float32)
+    """Log2 probabilities of words, what each word leaves to words not seen after it, and gains of the frequent pairs.
+
+    They stay packed until a task first asks for them, so whoever only passes them on needs little memory.
+    """
+
+    def __init__(self, discounts: np.ndarray, parts: dict[str, list[bytes]], frequent: list[tuple[bytes, bytes]]):
+        self.discounts, self.parts, self.frequent = discounts, parts, frequent
+
+    def _vector(self, name: str) -> np.ndarray:
+        out = np.empty((PARTS, WORDS // PARTS), np.float32)
+        for row, part in zip(out, self.parts[name]):
+            row[:] = _unpack(part, np.float32)
+        return out.reshape(-1)
+
+    @cached_property
+    def alone(self) -> np.ndarray:
+        return self._vector("alone")
+
+    @cached_property
+    def taken(self) -> np.ndarray:
+        return self._vector("taken")
+
+    @cached_property
+    def rest(self) -> np.ndarray:
+        return self._vector("rest")
+
+    @cached_property
+    def held(self) -> tuple[np.ndarray, np.ndarray]:
+        """The frequent pairs in order, and their gains."""
+        counted = [(np.cumsum(_unpack(pairs, np.int64)), _unpack(times, np.uint32)) for pairs, times in self.frequent]
+        pairs, gained = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, np.float32)), *((p, self.gains(p, t)) for p, t in counted)))
+        order = np.argsort(pairs)
+        return pairs[order], gained[order]
 
     def gains(self, pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
         """By how many bits each pair is likelier than if it had never been seen."""
         left = times - self.discounts[np.minimum(times, 3)]
         return np.log2(1 + left * np.exp2(-(self.taken[pairs // WORDS] + self.alone[pairs % WORDS]).astype(np.float64))).astype(np.float32)
 
-    def hold(self, pairs: np.ndarray, times: np.ndarray) -> None:
-        order = np.argsort(pairs)
-        self.pairs, self.gained = pairs[order], self.gains(pairs[order], times[order])
+
+def _word_figures(discounts: np.ndarray, behind_seen: np.ndarray, kinds: int):
+    """Makes what ``WordPairs`` holds of one part of the words from their sums."""
+    d, few_less = discounts.astype(np.float32), _discounts(behind_seen).astype(np.float32)
+    mean = np.float32(behind_seen @ few_less[np.minimum(np.arange(len(behind_seen)), 3)].astype(np.float64) / WORDS)
+
+    def figures(table: pa.Table) -> pa.Table:
+        sums = dict(zip(table["name"].to_pylist(), (_unpack(x.as_py(), np.int64).astype(np.float32) for x in table["sums"])))
+        total, once, twice, more, behind = (sums[name] for name in range(5))
+        less = few_less[np.minimum(behind, 3).astype(np.uint8)]
+        taken = np.log2(np.where(total > 0, once * d[1] + twice * d[2] + more * d[3], np.float32(1)))
+        return pa.table({"part": table["part"][:1], "alone": [_pack(np.log2((behind - less + mean) / np.float32(kinds)))],
+                         "taken": [_pack(taken)], "rest": [_pack(taken - np.log2(np.maximum(total, np.float32(1))))]})
+    return figures
 
 
 def _found(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,21 +204,22 @@ def train(trusted: DataFrame) -> tuple[DataFrame, int, WordPairs]:
     words = trusted.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"] // 6
     shards = 12 + words // SHARD
     counts = reuse(trusted.mapInArrow(_count(shards), _COUNTS).groupBy("shard").applyInArrow(_merge, _COUNTS))
-    sums = {(r["name"], r["part"]): _unpack(r["sums"], np.int64).astype(np.float32 if r["name"] < 5 else np.int64) for r in
-            counts.mapInArrow(_figures, "name int, part int, sums binary").groupBy("name", "part").applyInArrow(_added, "name int, part int, sums binary").collect()}
-    vector = lambda name: np.concatenate([sums.pop((name, part), np.zeros((WORDS if name < 5 else 1 << 16) // PARTS, np.float32)) for part in range(PARTS)])
-    seen = vector(5)
-    model = WordPairs(*map(vector, range(5)), seen)
+    sums = reuse(counts.mapInArrow(_figures, "name int, part int, sums binary").groupBy("name", "part").applyInArrow(_added, "name int, part int, sums binary"))
+    seen = np.concatenate([np.zeros(0, np.int64), *(_unpack(r["sums"], np.int64) for r in sums.where("name = 5").orderBy("part").collect())])
+    if not seen.any():
+        plain = {"alone": -np.log2(WORDS), "taken": 0, "rest": 0}
+        return counts, shards, WordPairs(_discounts(seen), {name: [_pack(np.full(WORDS // PARTS, x, np.float32))] * PARTS for name, x in plain.items()}, [])
+    few = np.sum([r["few"] for r in sums.where("name = 4").mapInArrow(_behind, "few array<long>").collect()], 0)
+    found = sums.where("name < 5").groupBy("part").applyInArrow(
+        _word_figures(_discounts(seen), few, int(seen.sum())), "part int, alone binary, taken binary, rest binary").orderBy("part").collect()
     least = int(np.argmax(np.append(np.cumsum(seen[::-1])[::-1], 0) <= FREQUENT))
 
     def frequent(batches):
         for pairs, times in _counted(batches):
             yield pa.RecordBatch.from_pydict({"pairs": [_steps(pairs[times >= least])], "times": [_pack(times[times >= least])]})
 
-    held = [(np.cumsum(_unpack(r["pairs"], np.int64)), _unpack(r["times"], np.uint32)) for r in counts.mapInArrow(frequent, "pairs binary, times binary").collect()]
-    if held:
-        model.hold(*map(np.concatenate, zip(*held)))
-    return counts, shards, model
+    held = [tuple(r) for r in counts.mapInArrow(frequent, "pairs binary, times binary").collect()]
+    return counts, shards, WordPairs(_discounts(seen), {name: [r[name] for r in found] for name in ("alone", "taken", "rest")}, held)
 
 
 def _ask(shards: int, model: Broadcast):
@@ -187,9 +228,10 @@ def _ask(shards: int, model: Broadcast):
         task, number = TaskContext.get().partitionId(), 0
         for rows, sizes, pairs in _blocks(batches):
             m, text = model.value, np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)
-            at, near = _found(m.pairs, pairs)
+            frequent, gained = m.held
+            at, near = _found(frequent, pairs)
             bits = -(m.rest[pairs // WORDS] + m.alone[pairs % WORDS])
-            bits[near] -= m.gained[at[near]]
+            bits[near] -= gained[at[near]]
             total = np.bincount(text, bits, len(sizes))
             text, pairs = text[~near], pairs[~near]
             order, begin = _dealt(pairs, shards)

@@ -1,4 +1,5 @@
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -91,3 +92,9 @@ def test_corpus_keeps_words_like_those_of_trusted_texts(spark, tmp_path):
     spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r["doc_id"] for r in keep_good_text(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), str(tmp_path)).collect()}
     assert len(kept) >= 90 and 100 not in kept
+
+
+def test_model_is_passed_on_packed(spark):
+    *_, model = quality.train(spark.createDataFrame([(" ".join(WORDS),)], "text string"))
+    assert len(pickle.dumps(model)) < 1_000_000
+    assert len(model.alone) == len(model.rest) == quality.WORDS and len(model.held[0]) == len(WORDS) + 1
