@@ -66,14 +66,20 @@ def _before(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the first of equal rows, in order, and how many there are of each."""
-    key = np.zeros(len(columns[0]), np.uint64)
+def _distinct(order: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of rows that differ from the row before them in the given order, and how many equal rows each stands for."""
+    new = np.zeros(len(order), bool)
+    new[:1] = True
     for column in columns:
-        key = mix(key * _FACTOR + column.view(np.uint64))
-    _, at, times = np.unique(key, return_index=True, return_counts=True)
-    order = np.argsort(at)
-    return at[order], times[order]
+        ordered = column[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
+    first = np.flatnonzero(new)
+    return order[first], np.diff(first, append=len(order))
+
+
+def _low(words: np.ndarray, bits: int) -> np.ndarray:
+    """The last bits of each word, which tell frequent words apart from 20 bits on."""
+    return words & np.uint64((1 << bits) - 1)
 
 
 class Words:
@@ -81,14 +87,19 @@ class Words:
 
     def __init__(self, words: np.ndarray, counts: np.ndarray):
         order = np.argsort(words)
-        self.words, self.ranks, self.counts = words[order], (order + 1).astype(np.uint32), np.append(0, counts)
+        # A last word above all others ends every search.
+        self.words, self.ranks, self.counts = np.append(words[order], ~np.uint64(0)), np.append(order + 1, 0).astype(np.uint32), np.append(0, counts)
+        self.begin = np.searchsorted(self.words, HASH | np.arange(1 << 20, dtype=np.uint64) << np.uint64(43)).astype(np.int32)
 
     def coded(self, words: np.ndarray) -> np.ndarray:
         """The rank of each frequent word; other words stay hashes."""
-        if not len(self.words):
-            return words
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.ranks[at], words)
+        at = self.begin[(words ^ HASH) >> np.uint64(43)]
+        below = np.flatnonzero(self.words[at] < words)
+        while len(below):
+            at[below] += 1
+            below = below[self.words[at[below]] < words[below]]
+        rank = self.ranks[at]
+        return np.where((self.words[at] == words) & (rank > 0), rank, words)
 
     def count(self, coded: np.ndarray) -> np.ndarray:
         """Counts of frequent words; 0 for others."""
@@ -98,7 +109,7 @@ class Words:
 def _pack(values: np.ndarray, kind: type) -> bytes:
     """All first bytes of the values, then all second ones and so on, compressed."""
     data = np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize)
-    return zstandard.compress(data.T.tobytes(), 1) if len(data) else b""
+    return zstandard.compress(np.ascontiguousarray(data.T).ravel(), 1) if len(data) else b""
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
@@ -150,11 +161,11 @@ def _triples(shards: int, frequent: Broadcast):
             words = frequent.value.coded(words)
             one = _before(words, first)
             two = _before(one, first)
-            at, times = _distinct(ids, learned.astype(np.uint64), two, one, words)
+            # Equal contexts side by side pack well; equal words of a text that others part stay apart and are added up later.
+            order = np.argsort(_low(one, 22) << np.uint64(42) | _low(two, 21) << np.uint64(21) | _low(words, 21), kind="stable")
+            at, times = _distinct(order, words, one, two, ids, learned)
             for own in (True, False):
                 k, n = at[learned[at] == own], times[learned[at] == own]
-                order = np.argsort(mix(two[k]) >> np.uint64(40) | one[k] << np.uint64(24))  # equal contexts side by side pack well
-                k, n = k[order], n[order]
                 if len(k):
                     short = _short if own else lambda x: x  # other texts may need the whole hashes for shorter n-grams
                     yield _rows(_deal(shards, own, _context(two[k], one[k]), docs=ids[k], earlier=_short(two[k]), before=short(one[k]), word=short(words[k]), times=n))
@@ -167,9 +178,7 @@ def _pairs(shards: int, frequent: Broadcast):
         for _, _, first, words in _blocks(batches, 4 * BLOCK):
             words = frequent.value.coded(words)
             one = _before(words, first)
-            at, times = _distinct(one, words)
-            order = np.lexsort((words[at], one[at]))
-            at, times = at[order], times[order]
+            at, times = _distinct(np.argsort(_low(one, 24) << np.uint64(40) | _low(words, 40)), words, one)
             yield _rows(_deal(shards, True, one[at], before=one[at], word=_short(words[at]), times=times))
     return deal
 
@@ -241,7 +250,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     def alone(batches):
         """A row with the sums over a text's frequent words, and one for each of its other words."""
         for ids, _, _, words in _blocks(batches):
-            at, times = _distinct(ids, words)
+            at, times = _distinct(np.argsort(words, kind="stable"), words, ids)
             ids, word = ids[at], frequent.value.coded(words[at])
             seen = frequent.value.count(word)
             near = seen > 0

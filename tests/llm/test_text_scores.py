@@ -116,3 +116,12 @@ def test_trie_finds_every_gram_and_sums_to_one():
         seen, value = trie.score(np.full(41, c), np.arange(41, dtype=np.uint64))
         assert math.isclose((10 ** value[seen]).sum() + 10 ** value[40], 1)
     assert [x.tolist() for x in trie.score(np.array([999], np.uint64), word[:1])] == [[False], [0.0]]
+
+
+def test_frequent_words_are_found_among_words_with_close_hashes():
+    top, rng = 1 << 63, np.random.default_rng(2)
+    words = np.unique(np.concatenate([rng.integers(0, top, 3000), np.arange(50), top - 1 - np.arange(50)]).astype(np.uint64) | module.HASH)
+    known = rng.permutation(words)[:2000]
+    for frequent in (known, known[:0]):
+        ranks = {w: i for i, w in enumerate(frequent.tolist(), 1)}
+        assert module.Words(frequent, np.ones(len(frequent), np.int64)).coded(words).tolist() == [ranks.get(w, w) for w in words.tolist()]
