@@ -110,16 +110,19 @@ def _decide(signals: DataFrame) -> DataFrame:
     weeks = signals.groupBy(*WEEK).agg(F.first("min_interval_minutes").alias("pause")).withColumn("last", F.lit(None).cast(LAST_TRADE))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in signals.drop(*RULES).schema) + ", reason string"
     earlier = Window.partitionBy(*ACCOUNT).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    decided, changed = None, weeks
     while True:
-        known = weeks.select(*WEEK, *(F.col(f"last.{c}").alias(f"last_{c}") for c in ("entry", "exit", "gain")))
-        decided = reuse(signals.join(known, WEEK).groupBy(*WEEK).applyInPandas(_decide_week, schema))
+        known = changed.select(*WEEK, *(F.col(f"last.{c}").alias(f"last_{c}") for c in ("entry", "exit", "gain")))
+        again = signals.join(known, WEEK).groupBy(*WEEK).applyInPandas(_decide_week, schema)
+        decided = reuse(again if decided is None else decided.join(changed.select(*WEEK), WEEK, "left_anti").select(again.columns).union(again))
         trade = F.struct(F.col("entry_timestamp").alias("entry"), F.col("exit_timestamp").alias("exit"), "gain")
         final = decided.where("reason is null").groupBy(*WEEK).agg(F.max_by(trade, "entry_timestamp").alias("final"))
         found = F.last("final", ignorenulls=True).over(earlier)
         matters = F.greatest(F.col("found.exit"), F.col("found.entry") + F.col("pause") * MINUTE_MS) >= (F.col("week") * 7 - 3) * DAY_MS
         weeks = reuse(weeks.join(final, WEEK, "left").withColumn("found", found)
                       .select(*WEEK, "pause", F.col("last").alias("old"), F.when(matters, F.col("found")).alias("last")))
-        if weeks.where(~F.col("old").eqNullSafe(F.col("last"))).isEmpty():
+        changed = weeks.where(~F.col("old").eqNullSafe(F.col("last"))).drop("old")
+        if changed.isEmpty():
             return decided
         weeks = weeks.drop("old")
 

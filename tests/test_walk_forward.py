@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketframe.operators.bars import clean_bars
+from marketframe.operators import boosting
 from marketframe.operators.boosting import class_chances, fit_trees
 from marketframe.operators.signals import valid_policies
 from marketframe.operators.walk_forward import weekly_predictions
@@ -85,3 +86,17 @@ def test_many_models_with_missing_values_rare_classes_and_big_groups(spark):
     right = class_chances(models, rows, ["m"], ["a", "b"]).where("a is not null").groupBy("m").agg(
         F.avg(((F.col("chances")[1] > 0.5).cast("int") == F.col("y")).cast("double")).alias("right")).collect()
     assert all(r["right"] > 0.93 for r in right) and {r["m"]: r["right"] for r in right}[3] == 1.0
+
+
+def test_models_are_the_same_in_one_task_as_over_many(spark, monkeypatch):
+    # Made up for the test: three classes that follow two inputs, with some chance.
+    chance = np.random.default_rng(5)
+    cases = [(i % 3, float(a) if i % 9 else None, float(b), int(3 * (a + b) / 2 + c / 2) % 3) for i, (a, b, c) in enumerate(chance.random((900, 3)))]
+    rows = spark.createDataFrame(cases, "m int, a double, b double, y int")
+    started, level = [], boosting._sums
+    monkeypatch.setattr(boosting, "_sums", lambda *args: started.append(args) or level(*args))
+    fitted = lambda: sorted(map(tuple, fit_trees(rows, ["m"], ["a", "b"], "y", rounds=2).collect()))
+    whole = fitted()
+    assert len(whole) == 3 and not started
+    monkeypatch.setattr(boosting, "ROWS_PER_PART", 70)
+    assert fitted() == whole and len(started) == 6
