@@ -162,8 +162,7 @@ def _triples(shards: int, frequent: Broadcast):
             one = _before(words, first)
             two = _before(one, first)
             # Equal contexts side by side pack well; equal words of a text that others part stay apart and are added up later.
-            order = np.argsort(_low(one, 22) << np.uint64(42) | _low(two, 21) << np.uint64(21) | _low(words, 21), kind="stable")
-            at, times = _distinct(order, words, one, two, ids, learned)
+            at, times = _distinct(np.argsort(one << np.uint64(42) | _low(two, 21) << np.uint64(21) | _low(words, 21), kind="stable"), words, one, two, ids, learned)
             for own in (True, False):
                 k, n = at[learned[at] == own], times[learned[at] == own]
                 if len(k):
@@ -175,10 +174,10 @@ def _triples(shards: int, frequent: Broadcast):
 def _pairs(shards: int, frequent: Broadcast):
     """Counts of every learned word after one other."""
     def deal(batches):
-        for _, _, first, words in _blocks(batches, 4 * BLOCK):
+        for _, _, first, words in _blocks(batches, 2 * BLOCK):
             words = frequent.value.coded(words)
             one = _before(words, first)
-            at, times = _distinct(np.argsort(_low(one, 24) << np.uint64(40) | _low(words, 40)), words, one)
+            at, times = _distinct(np.argsort(one << np.uint64(40) | _low(words, 40)), words, one)
             yield _rows(_deal(shards, True, one[at], before=one[at], word=_short(words[at]), times=times))
     return deal
 
