@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.membership import rows_among
 from marketframe.llm.words import mix, word_hashes
-from marketframe.session import reuse
+from marketframe.session import reuse, sparing
 
 WORDS = 1 << 22
 FREQUENT = 1 << 20  # pairs that every task holds, at most
@@ -48,15 +48,25 @@ def _steps(ordered: np.ndarray) -> bytes:
 
 def _blocks(batches):
     """Some rows at a time, with the number of pairs in each text and all pairs; 0 stands before and after a text."""
+    rows, found, size = [], [], 0
+
+    def block():
+        return pa.Table.from_batches(rows), np.fromiter(map(len, found), np.int64), np.concatenate(found)
+
     for batch in batches:
-        begin, found, size = 0, [], 0
+        begin = 0
         for i, text in enumerate(batch.column("text").cast(pa.large_binary())):
             words = np.zeros(1, np.int64) if (value := text.as_py()) is None else np.pad((word_hashes(value) % np.uint64(WORDS - 1)).astype(np.int64) + 1, 1)
             found.append(words[:-1] * WORDS + words[1:])
             size += len(found[-1])
-            if size > BLOCK or i == len(batch) - 1:
-                yield batch.slice(begin, i + 1 - begin), np.fromiter(map(len, found), np.int64), np.concatenate(found)
-                begin, found, size = i + 1, [], 0
+            if size > BLOCK:
+                rows.append(batch.slice(begin, i + 1 - begin))
+                yield block()
+                begin, rows, found, size = i + 1, [], [], 0
+        if begin < len(batch):
+            rows.append(batch.slice(begin))
+    if rows:
+        yield block()
 
 
 def _dealt(pairs: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +213,8 @@ def train(trusted: DataFrame) -> tuple[DataFrame, int, WordPairs]:
     """Counts of all pairs in the column ``text`` by shard, the number of shards, and what every task has to hold."""
     words = trusted.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("n")).first()["n"] // 6
     shards = 12 + words // SHARD
-    counts = reuse(trusted.mapInArrow(_count(shards), _COUNTS).groupBy("shard").applyInArrow(_merge, _COUNTS))
+    with sparing(trusted.sparkSession):
+        counts = reuse(trusted.mapInArrow(_count(shards), _COUNTS).groupBy("shard").applyInArrow(_merge, _COUNTS))
     sums = reuse(counts.mapInArrow(_figures, "name int, part int, sums binary").groupBy("name", "part").applyInArrow(_added, "name int, part int, sums binary"))
     seen = np.concatenate([np.zeros(0, np.int64), *(_unpack(r["sums"], np.int64) for r in sums.where("name = 5").orderBy("part").collect())])
     if not seen.any():
@@ -238,7 +249,7 @@ def _ask(shards: int, model: Broadcast):
             label, text = _label(pairs)[order], text[order]
             own = [slice(a, b) for a, b in zip(begin, begin[1:]) if b > a]
             shard = [s for s, (a, b) in enumerate(zip(begin, begin[1:])) if b > a]
-            docs = rows.column("doc")
+            docs = rows["doc"].combine_chunks()
             yield pa.RecordBatch.from_arrays([
                 pa.array([number % shards, *shard], pa.int32()), pa.array([(task << 32) + number] * (1 + len(own)), pa.int64()),
                 pa.concat_arrays([pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs), pa.nulls(len(own), pa.list_(docs.type))]),
@@ -287,8 +298,9 @@ def text_bits(texts: DataFrame, counts: DataFrame, shards: int, model: WordPairs
     row = f"block long, docs array<{kind}>, pairs binary, times binary"
     asked = texts.mapInArrow(_ask(shards, held), f"shard int, {row}")
     known = counts.select("shard", F.lit(None).cast("long").alias("block"), F.lit(None).cast(f"array<{kind}>").alias("docs"), "pairs", "times")
-    found = reuse(known.union(asked).repartition("shard").sortWithinPartitions("shard", F.col("block").isNotNull()).mapInArrow(_answer(held), row)
-                  .groupBy("block").applyInArrow(_total, f"doc {kind}, words long, bits double"))
+    answered = known.union(asked).repartition("shard").sortWithinPartitions("shard", F.col("block").isNotNull()).mapInArrow(_answer(held), row)
+    with sparing(texts.sparkSession):
+        found = reuse(answered.groupBy("block").applyInArrow(_total, f"doc {kind}, words long, bits double"))
     held.destroy()
     return found
 

@@ -187,6 +187,13 @@ def decode_ids(pieces: Pieces, packed: bytes) -> str:
     return text.decode("utf-8", "each_byte")
 
 
+def _some_at_a_time(convert, values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """Converts ``TEXTS`` values at a time, so that few of them are Python objects at once, and gives back what earlier batches took."""
+    out = pa.concat_arrays([pa.array(convert(values.slice(at, TEXTS)), kind) for at in range(0, max(len(values), 1), TEXTS)])
+    pa.default_memory_pool().release_unused()
+    return out
+
+
 def encode(docs: DataFrame, text_col: str = "text", out_col: str = "token_ids", model_file: str | None = None) -> DataFrame:
     """Adds ``out_col``: the ids of each whole text as packed little-endian unsigned 32-bit integers.
 
@@ -201,10 +208,7 @@ def encode(docs: DataFrame, text_col: str = "text", out_col: str = "token_ids",
     def ids(texts: pa.Array) -> pa.Array:
         if not state:
             state.append(Encoder(pieces.value))
-        out = []
-        for at in range(0, len(texts), TEXTS):
-            out += state[0](texts.slice(at, TEXTS).to_pylist())
-        return pa.array(out, pa.binary())
+        return _some_at_a_time(lambda some: state[0](some.to_pylist()), texts, pa.binary())
 
     return docs.withColumn(out_col, ids(F.col(text_col).cast("string")))
 
@@ -215,6 +219,6 @@ def decode(tokens: DataFrame, ids_col: str = "token_ids", out_col: str = "decode
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        return pa.array([decode_ids(pieces.value, x.as_py()) if x.is_valid else None for x in ids], pa.string())
+        return _some_at_a_time(lambda some: [decode_ids(pieces.value, x.as_py()) if x.is_valid else None for x in some], ids, pa.string())
 
     return tokens.withColumn(out_col, texts(F.col(ids_col)))

@@ -3,6 +3,7 @@ import pickle
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_good_text
@@ -98,3 +99,9 @@ def test_model_is_passed_on_packed(spark):
     *_, model = quality.train(spark.createDataFrame([(" ".join(WORDS),)], "text string"))
     assert len(pickle.dumps(model)) < 1_000_000
     assert len(model.alone) == len(model.rest) == quality.WORDS and len(model.held[0]) == len(WORDS) + 1
+
+
+def test_blocks_run_over_batches():
+    batches = [pa.RecordBatch.from_pydict({"text": [text, None]}) for text in ("one two", "three")]
+    (rows, sizes, pairs), = quality._blocks(batches)
+    assert rows["text"].to_pylist() == ["one two", None, "three", None] and sizes.tolist() == [3, 0, 2, 0] and len(pairs) == 5

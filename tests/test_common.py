@@ -1,8 +1,9 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marketframe.operators.common import dedupe, merge_batches, target_rows, with_lineage
 from marketframe.sources.csv import BAR_CSV_COLUMNS, read_bars_csv, write_bars_csv
-from marketframe.session import work_path
+from marketframe.session import reuse, sparing, work_path
 
 
 def test_lineage_defaults(spark):
@@ -48,3 +49,16 @@ def test_dedupe_keeps_the_last_row_of_any_order(spark):
     last = lambda order: {r["k"]: r["v"] for r in dedupe(rows, ["k"], [order], keep="last").collect()}
     assert last(F.col("v").desc()) == {"a": None, "b": 5} == last(F.asc_nulls_last("v"))
     assert last(F.desc_nulls_first("v")) == {"a": 1, "b": 5} and last(F.col("v")) == {"a": 3, "b": 5}
+
+
+def test_sparing_steps_hand_out_few_rows(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+    with sparing(spark, 5):
+        counted = reuse(spark.range(0, 23, 1, 1).mapInArrow(sizes, "n long"))
+    assert sorted(r["n"] for r in counted.collect()) == [3, 5, 5, 5, 5] and spark.conf.get(key) == before
