@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.ngram_trie import Trie
 from marketframe.llm.words import mix, word_hashes
-from marketframe.session import reuse
+from marketframe.session import reuse, sparing
 
 FREQUENT = 500_000  # ranked words at most
 SHARD = 2_000_000
@@ -272,8 +272,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                 yield _values(doc[near], score=times[near] * np.log10((1 - unknown) * seen[near] / max(n, 1)))
                 yield _values(doc[~near], word=word[~near].view(np.int64), times=times[~near])
 
-    triples = reuse(texts.mapInArrow(_triples(shards, frequent), _DEALT).groupBy("shard").applyInArrow(_score_triples(shards), _DEALT))
-    pairs = learned.mapInArrow(_pairs(shards, frequent), _DEALT).union(triples.where("shard >= 0")).groupBy("shard").applyInArrow(_score_pairs, _DEALT)
+    with sparing(docs.sparkSession):
+        triples = reuse(texts.mapInArrow(_triples(shards, frequent), _DEALT).groupBy("shard").applyInArrow(_score_triples(shards), _DEALT))
+        pairs = reuse(learned.mapInArrow(_pairs(shards, frequent), _DEALT).union(triples.where("shard >= 0")).groupBy("shard").applyInArrow(_score_pairs, _DEALT))
     parts = texts.mapInArrow(alone, _VALUES).union(triples.where("shard < 0").union(pairs).mapInArrow(flat, _VALUES))
     # Sums have no word; a hash of their text, which is never that of a word, spreads them.
     parts = parts.withColumn("word", F.coalesce("word", F.expr("xxhash64(doc_id) & 9223372036854775807")))

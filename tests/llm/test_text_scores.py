@@ -125,3 +125,20 @@ def test_frequent_words_are_found_among_words_with_close_hashes():
     for frequent in (known, known[:0]):
         ranks = {w: i for i, w in enumerate(frequent.tolist(), 1)}
         assert module.Words(frequent, np.ones(len(frequent), np.int64)).coded(words).tolist() == [ranks.get(w, w) for w in words.tolist()]
+
+
+def test_packed_rows_are_handed_out_few_at_once(spark, monkeypatch):
+    plain = module._triples
+
+    def watched(*args):
+        deal = plain(*args)
+
+        def few(batches):
+            for batch in batches:
+                assert len(batch) <= 64
+                yield batch
+        return lambda batches: deal(few(batches))
+
+    monkeypatch.setattr(module, "_triples", watched)
+    docs = spark.range(0, 200, 1, 1).selectExpr("id as doc_id", "concat('word ', id % 7) as text")
+    assert score_texts(docs, F.col("doc_id") % 2 == 0).count() == 200
